@@ -180,3 +180,24 @@ def value_domains(spark: SparkSession, root: str, columns=CATEGORICAL_COLUMNS) -
 def schema_json(df: DataFrame) -> str:
     """The schema of a DataFrame as compact JSON (for logs and reports)."""
     return json.dumps(df.schema.jsonValue(), separators=(",", ":"))
+
+
+# The same results in DuckDB SQL, over views named like the tables.
+VALUE_DOMAINS_SQL = """
+SELECT 'actors' AS table_name, 'gender' AS column_name, gender AS value, count(*) AS n_rows FROM actors GROUP BY gender
+UNION ALL
+SELECT 'movies_genres', 'genre', genre, count(*) FROM movies_genres GROUP BY genre
+UNION ALL
+SELECT 'directors_genres', 'genre', genre, count(*) FROM directors_genres GROUP BY genre
+"""
+
+DESCRIBE_CATALOG_SQL = """
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'FLOAT' THEN 'float'
+                      WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+                      WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END AS data_type,
+       true AS nullable, CAST(NULL AS VARCHAR) AS error
+FROM information_schema.columns
+WHERE table_name IN ('movies', 'actors', 'directors', 'movie_roles', 'movies_genres', 'movies_directors',
+                     'directors_genres')
+"""
