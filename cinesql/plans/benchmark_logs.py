@@ -411,7 +411,7 @@ SELECT run_id, case_id, question, gold_sql, pred_sql, is_success, is_correct, ti
 FROM latest
 """
 
-_RUN_METRICS = f"""
+RUN_METRICS_REFERENCE = f"""
 WITH {_LATEST_RECORDS},
 m AS (
   SELECT run_id,
@@ -437,19 +437,19 @@ FROM m
 
 ACCURACY_METRICS_SQL = f"""
 SELECT run_id, n_cases, n_success, n_correct, answer_rate_pct, accuracy_pct, n_answered_status, answer_rate_status_pct
-FROM ({_RUN_METRICS})
+FROM ({RUN_METRICS_REFERENCE})
 """
 
-LATENCY_METRICS_SQL = f"SELECT run_id, n_timed, mean_seconds, total_seconds FROM ({_RUN_METRICS})"
+LATENCY_METRICS_SQL = f"SELECT run_id, n_timed, mean_seconds, total_seconds FROM ({RUN_METRICS_REFERENCE})"
 
 SELF_CORRECTION_RATE_SQL = (
-    f"SELECT run_id, n_initial_error, n_repaired, n_unknown, self_correction_pct FROM ({_RUN_METRICS})"
+    f"SELECT run_id, n_initial_error, n_repaired, n_unknown, self_correction_pct FROM ({RUN_METRICS_REFERENCE})"
 )
 
 BENCHMARK_REPORT_SQL = f"""
 SELECT run_id, n_cases, n_success, n_correct, answer_rate_pct, accuracy_pct, mean_seconds, total_seconds,
        n_initial_error, n_repaired, self_correction_pct
-FROM ({_RUN_METRICS})
+FROM ({RUN_METRICS_REFERENCE})
 """
 
 CASE_DIFFICULTY_SQL = f"""
