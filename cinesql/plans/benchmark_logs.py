@@ -302,14 +302,24 @@ def stage_timings(spark: SparkSession, root: str) -> DataFrame:
 def stage_latency_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per stage name: count, mean, min, max, median and share of all stage time."""
     timed = stage_timings(spark, root).where(F.col("seconds").isNotNull())
-    all_seconds = timed.select(F.sum("seconds")).scalar()
-    return timed.groupBy("stage_name").agg(
+    per_stage = timed.groupBy("stage_name").agg(
         F.count(F.lit(1)).alias("n_traces"),
         F.avg("seconds").alias("mean_seconds"),
         F.min("seconds").alias("min_seconds"),
         F.max("seconds").alias("max_seconds"),
         F.median("seconds").alias("median_seconds"),
-        _pct(F.sum("seconds"), all_seconds).alias("share_pct"),
+        F.sum("seconds").alias("stage_seconds"),
+    )
+    # One row per stage name: the share is taken over that small table.
+    all_seconds = F.sum("stage_seconds").over(Window.partitionBy())
+    return per_stage.select(
+        "stage_name",
+        "n_traces",
+        "mean_seconds",
+        "min_seconds",
+        "max_seconds",
+        "median_seconds",
+        _pct(F.col("stage_seconds"), all_seconds).alias("share_pct"),
     )
 
 
