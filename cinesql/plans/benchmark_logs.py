@@ -22,6 +22,7 @@ from cinesql.functions.sqltext import (
     is_select,
     trim_ws,
 )
+from cinesql.operators.quantiles import exact_median
 from cinesql.sources.catalog import load_table
 
 # Columns of a graded run record after merging, in table order.
@@ -307,12 +308,12 @@ def stage_latency_summary(spark: SparkSession, root: str) -> DataFrame:
         F.avg("seconds").alias("mean_seconds"),
         F.min("seconds").alias("min_seconds"),
         F.max("seconds").alias("max_seconds"),
-        F.median("seconds").alias("median_seconds"),
         F.sum("seconds").alias("stage_seconds"),
     )
+    medians = exact_median(timed, ["stage_name"], "seconds").withColumnRenamed("median", "median_seconds")
     # One row per stage name: the share is taken over that small table.
     all_seconds = F.sum("stage_seconds").over(Window.partitionBy())
-    return per_stage.select(
+    return per_stage.join(medians, "stage_name", "left").select(
         "stage_name",
         "n_traces",
         "mean_seconds",
