@@ -141,6 +141,33 @@ def error_breakdown(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Spark names the class of an error in brackets, e.g. "[UNRESOLVED_COLUMN.WITH_SUGGESTION]";
+# the part before the first dot is the condition.
+ERROR_CONDITION_PATTERN = r"\[([A-Z][A-Z0-9_]*)(\.[A-Z0-9_]+)?\]"
+
+
+def error_condition(output: Column) -> Column:
+    """The Spark error condition named in an output, else its first error marker, else 'none'."""
+    named = F.regexp_extract(output, ERROR_CONDITION_PATTERN, 1)
+    return (
+        F.when(named != "", named)
+        .when(error_marker(output).isNotNull(), error_marker(output))
+        .otherwise(F.lit("none"))
+    )
+
+
+def error_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts and cases per (run, Spark error condition), a finer split than the markers.
+
+    Outputs naming no condition fall back to their first error marker, and
+    clean outputs count as 'none'; exact repeated attempts count once.
+    """
+    attempts = distinct_attempts(spark, root).withColumn("condition", error_condition(F.col("output")))
+    return attempts.groupBy("run_id", "condition").agg(
+        F.count(F.lit(1)).alias("n_attempts"), F.count_distinct("case_id").alias("n_cases")
+    )
+
+
 # --------------------------------------------------------------------------
 # Graded run records
 # --------------------------------------------------------------------------
@@ -501,3 +528,13 @@ SELECT stage_name, count(*) AS n_traces, avg(seconds) AS mean_seconds, min(secon
        100.0 * sum(seconds) / (SELECT sum(seconds) FROM t) AS share_pct
 FROM t GROUP BY stage_name
 """
+
+ERROR_CONDITIONS_SQL = f"""
+WITH {_DISTINCT_ATTEMPTS},
+c AS (
+  SELECT *, CASE WHEN regexp_extract(output, '{ERROR_CONDITION_PATTERN}', 1) <> ''
+                 THEN regexp_extract(output, '{ERROR_CONDITION_PATTERN}', 1)
+                 ELSE coalesce({_duck_marker('output')}, 'none') END AS condition
+  FROM a)
+SELECT run_id, condition, count(*) AS n_attempts, count(DISTINCT case_id) AS n_cases FROM c GROUP BY ALL
+"""
