@@ -449,7 +449,7 @@ SELECT run_id, case_id, question, gold_sql, pred_sql, is_success, is_correct, ti
 FROM latest
 """
 
-RUN_METRICS_REFERENCE = f"""
+RUN_METRICS_IN_DUCKDB = f"""
 WITH {_LATEST_RECORDS},
 m AS (
   SELECT run_id,
@@ -475,19 +475,19 @@ FROM m
 
 ACCURACY_METRICS_SQL = f"""
 SELECT run_id, n_cases, n_success, n_correct, answer_rate_pct, accuracy_pct, n_answered_status, answer_rate_status_pct
-FROM ({RUN_METRICS_REFERENCE})
+FROM ({RUN_METRICS_IN_DUCKDB})
 """
 
-LATENCY_METRICS_SQL = f"SELECT run_id, n_timed, mean_seconds, total_seconds FROM ({RUN_METRICS_REFERENCE})"
+LATENCY_METRICS_SQL = f"SELECT run_id, n_timed, mean_seconds, total_seconds FROM ({RUN_METRICS_IN_DUCKDB})"
 
 SELF_CORRECTION_RATE_SQL = (
-    f"SELECT run_id, n_initial_error, n_repaired, n_unknown, self_correction_pct FROM ({RUN_METRICS_REFERENCE})"
+    f"SELECT run_id, n_initial_error, n_repaired, n_unknown, self_correction_pct FROM ({RUN_METRICS_IN_DUCKDB})"
 )
 
 BENCHMARK_REPORT_SQL = f"""
 SELECT run_id, n_cases, n_success, n_correct, answer_rate_pct, accuracy_pct, mean_seconds, total_seconds,
        n_initial_error, n_repaired, self_correction_pct
-FROM ({RUN_METRICS_REFERENCE})
+FROM ({RUN_METRICS_IN_DUCKDB})
 """
 
 CASE_DIFFICULTY_SQL = f"""

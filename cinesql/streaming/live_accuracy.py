@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinesql.functions.sqltext import trim_ws
-from cinesql.plans.benchmark_logs import RUN_METRICS_REFERENCE
+from cinesql.plans.benchmark_logs import RUN_METRICS_IN_DUCKDB
 from cinesql.session import checkpoint_dir
 from cinesql.sources.catalog import table_path
 from cinesql.sources.storage import latest_version_path, stream_source_path, version_path
@@ -109,5 +109,5 @@ def live_accuracy(spark: SparkSession, root: str) -> DataFrame:
 # Once every record has arrived, the counts equal these, in DuckDB SQL over a
 # ``run_records`` view.
 LIVE_ACCURACY_SQL = f"""
-SELECT run_id, n_cases, n_success, n_correct, accuracy_pct FROM ({RUN_METRICS_REFERENCE})
+SELECT run_id, n_cases, n_success, n_correct, accuracy_pct FROM ({RUN_METRICS_IN_DUCKDB})
 """
