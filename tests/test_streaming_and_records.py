@@ -56,3 +56,26 @@ def test_write_records_keeps_nulls_and_appends(spark, tmp_path):
     assert len(lines) == 4 and sum('"v":null' in line for line in lines) == 2
     write_records(df, path, "overwrite")
     assert spark.read.json(path).count() == 2
+
+
+def test_late_older_records_do_not_replace_newer_ones(spark, tmp_path):
+    import datetime as dt
+
+    schema = (
+        "run_id bigint, id string, question string, is_success boolean, is_correct boolean, recorded_at timestamp_ntz"
+    )
+    t = dt.datetime(2025, 3, 1, 12, 0, 0)
+    # Made-up graded records, one file per arrival.
+    arrivals = [
+        [(1, " 7 ", "q", True, False, t)],
+        [(1, "7", "q", True, True, t - dt.timedelta(hours=1))],  # older: ignored
+        [(1, "7", "q", False, False, t + dt.timedelta(days=2)), (2, "9", "q", True, True, t)],  # newer: replaces
+        [(1, "7", "q", False, False, t + dt.timedelta(days=2))],  # exact repeat
+    ]
+    src = tmp_path / "records"
+    out, ckpt = str(tmp_path / "live"), str(tmp_path / "ckpt")
+    for rows in arrivals:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(src))
+        start_live_accuracy(spark, str(src), out, ckpt).awaitTermination()
+    got = sorted(tuple(r) for r in read_live_accuracy(spark, out).collect())
+    assert got == [(1, 1, 0, 0, 0.0), (2, 1, 1, 1, 100.0)]
