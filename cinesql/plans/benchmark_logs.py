@@ -168,6 +168,25 @@ def error_conditions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def repair_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How each case's first attempt failed versus how its last attempt ended.
+
+    Per (run, case), the first attempt is the earliest (then lowest attempt
+    number) and the last the latest (then highest); each is labelled by
+    :func:`error_condition`. One row per (first_condition, final_condition):
+    n_cases, the number of (run, case) pairs, and n_runs, the runs they span.
+    Exact repeated attempts count once.
+    """
+    attempts = distinct_attempts(spark, root).withColumn("condition", error_condition(F.col("output")))
+    ends = attempts.groupBy("run_id", "case_id").agg(
+        F.min(F.struct("ts", "attempt", "condition")).alias("first"),
+        F.max(F.struct("ts", "attempt", "condition")).alias("last"),
+    )
+    return ends.groupBy(
+        F.col("first.condition").alias("first_condition"), F.col("last.condition").alias("final_condition")
+    ).agg(F.count(F.lit(1)).alias("n_cases"), F.count_distinct("run_id").alias("n_runs"))
+
+
 # --------------------------------------------------------------------------
 # Graded run records
 # --------------------------------------------------------------------------
@@ -538,3 +557,21 @@ c AS (
   FROM a)
 SELECT run_id, condition, count(*) AS n_attempts, count(DISTINCT case_id) AS n_cases FROM c GROUP BY ALL
 """
+
+REPAIR_TRANSITIONS_SQL = f"""
+WITH {_DISTINCT_ATTEMPTS},
+c AS (
+  SELECT *, CASE WHEN regexp_extract(output, '{ERROR_CONDITION_PATTERN}', 1) <> ''
+                 THEN regexp_extract(output, '{ERROR_CONDITION_PATTERN}', 1)
+                 ELSE coalesce({_duck_marker('output')}, 'none') END AS condition
+  FROM a),
+r AS (
+  SELECT run_id, case_id,
+    first_value(condition) OVER (PARTITION BY run_id, case_id ORDER BY ts, attempt, condition) AS first_condition,
+    first_value(condition) OVER (PARTITION BY run_id, case_id ORDER BY ts DESC, attempt DESC, condition DESC)
+      AS final_condition
+  FROM c)
+SELECT first_condition, final_condition, count(*) AS n_cases, count(DISTINCT run_id) AS n_runs
+FROM (SELECT DISTINCT run_id, case_id, first_condition, final_condition FROM r)
+GROUP BY ALL
+"""
