@@ -17,8 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinesql.functions.shipping import ship_by_value
 from cinesql.sources.catalog import load_table
 
+# The per-partition and per-group functions below run in executor Python workers.
+ship_by_value(__name__)
+
 PREFIX = "silver/"
 SUFFIX = ".parquet"
 

@@ -30,12 +30,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from cinesql.functions.shipping import ship_by_value
 from cinesql.functions.sqltext import trim_ws
 from cinesql.plans.benchmark_logs import RUN_METRICS_IN_DUCKDB
 from cinesql.session import checkpoint_dir
 from cinesql.sources.catalog import table_path
 from cinesql.sources.storage import committed_versions, latest_version_path, stream_source_path, version_path
 
+# The per-partition and per-group functions below run in executor Python workers.
+ship_by_value(__name__)
+
 _ORDER = ["recorded_at", "is_success", "is_correct"]
 
 _SLIM = T.StructType(
