@@ -100,10 +100,25 @@ def _error_text(exc: Exception) -> str:
 
 
 def row_as_json(df: DataFrame) -> Column:
-    """A JSON object text of the whole row, nulls written as ``null``."""
+    """A JSON object text of the whole row, nulls written as ``null``.
+
+    Columns must have distinct names; see :func:`rows_as_json` otherwise.
+    """
     return F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})
 
 
+def rows_as_json(df: DataFrame, name: str = "json") -> DataFrame:
+    """One JSON object text per row, keyed by the column names in order.
+
+    Works for results that repeat a column name (``SELECT id, m.id ...``):
+    columns are addressed by position and keep their names as JSON keys.
+    """
+    names = df.columns
+    renamed = df.toDF(*[f"_c{i}" for i in range(len(names))])
+    fields = [F.col(f"_c{i}").alias(n) for i, n in enumerate(names)]
+    return renamed.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias(name))
+
+
 _CHECK_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -131,8 +146,8 @@ def check_tables(spark: SparkSession, tables: dict[str, str], n: int = 5) -> Dat
             errors.append((name, None, None, _error_text(exc)))
             continue
         row_count = df.select(F.count(F.lit(1))).scalar()
-        sampled = df.limit(n).agg(
-            F.concat(F.lit("["), F.concat_ws(",", F.collect_list(row_as_json(df))), F.lit("]")).alias("sample")
+        sampled = rows_as_json(df.limit(n), "j").agg(
+            F.concat(F.lit("["), F.concat_ws(",", F.collect_list("j")), F.lit("]")).alias("sample")
         )
         parts.append(
             sampled.select(
