@@ -57,7 +57,7 @@ def main(argv=None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet")
     parser.add_argument("--param", action="append", default=[], help="name=value, may repeat")
-    parser.add_argument("--out", help="write the whole result here instead of showing it")
+    parser.add_argument("--out", help="write the whole result to this new path instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -78,7 +78,7 @@ def main(argv=None) -> int:
     spark = local_session(args.local) if args.local else SparkSession.builder.appName("cinesql").getOrCreate()
     result = fn(spark, args.root, **params)
     if args.out:
-        result.write.mode("overwrite").format(args.format).save(args.out)
+        result.write.mode("errorifexists").format(args.format).save(args.out)
     else:
         result.show(args.rows, truncate=False)
     return 0

@@ -14,9 +14,10 @@ history:
    watermark, since any record may still replace another). When the kept
    record changes, the operator emits the change to the run's counts.
 3. ``foreachBatch`` adds the changes to the previous per-run totals (one row
-   per run) and commits them as a new version of the results table named by
-   the micro-batch id. A replayed micro-batch recomputes the same version
-   from the same predecessor, so no record is ever counted twice.
+   per run) and commits them as a new version of the results table numbered
+   by the micro-batch id. A replayed micro-batch recomputes the same totals
+   from the same predecessor into a folder of its own, so no record is ever
+   counted twice and nothing written earlier is replaced.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from cinesql.functions.sqltext import trim_ws
 from cinesql.plans.benchmark_logs import RUN_METRICS_IN_DUCKDB
 from cinesql.session import checkpoint_dir
 from cinesql.sources.catalog import table_path
-from cinesql.sources.storage import committed_versions, latest_version_path, stream_source_path, version_path
+from cinesql.sources.storage import committed_versions, latest_version_path, new_version_path, stream_source_path
 
 # The per-partition and per-group functions below run in executor Python workers.
 ship_by_value(__name__)
@@ -162,12 +163,12 @@ def start_live_accuracy(
 
     def commit(changes: DataFrame, batch_id: int) -> None:
         session = changes.sparkSession
-        earlier = [v for v in committed_versions(session, output_table) if v < batch_id]
+        earlier = [path for v, path in committed_versions(session, output_table) if v < batch_id]
         summed = changes.groupBy("run_id").agg(
             F.sum("d_cases").alias("n_cases"), F.sum("d_success").alias("n_success"), F.sum("d_correct").alias("n_correct")
         )
         if earlier:
-            previous = session.read.parquet(version_path(output_table, earlier[-1])).select(
+            previous = session.read.parquet(earlier[-1]).select(
                 "run_id", "n_cases", "n_success", "n_correct"
             )
             summed = previous.unionByName(summed).groupBy("run_id").agg(
@@ -175,7 +176,7 @@ def start_live_accuracy(
                 F.sum("n_success").alias("n_success"),
                 F.sum("n_correct").alias("n_correct"),
             )
-        _with_accuracy(summed).write.mode("overwrite").parquet(version_path(output_table, batch_id))
+        _with_accuracy(summed).write.mode("errorifexists").parquet(new_version_path(output_table, batch_id))
 
     writer = count_changes(source).writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

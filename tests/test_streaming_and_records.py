@@ -48,14 +48,17 @@ def test_merge_is_idempotent_and_order_free(spark, sf001, tmp_path):
 
 
 def test_write_records_keeps_nulls_and_appends(spark, tmp_path):
+    import pytest
+
     df = spark.createDataFrame([(1, None), (2, "x")], "k int, v string")
     path = str(tmp_path / "out")
-    write_records(df, path, "overwrite")
+    write_records(df, path, "fresh")
     write_records(df, path, "append")
     lines = [line for f in sorted(os.listdir(path)) if f.endswith(".json") for line in open(os.path.join(path, f))]
     assert len(lines) == 4 and sum('"v":null' in line for line in lines) == 2
-    write_records(df, path, "overwrite")
-    assert spark.read.json(path).count() == 2
+    with pytest.raises(Exception):
+        write_records(df, path, "fresh")  # a fresh set never replaces an existing one
+    assert spark.read.json(path).count() == 4
 
 
 def test_late_older_records_do_not_replace_newer_ones(spark, tmp_path):
@@ -79,3 +82,16 @@ def test_late_older_records_do_not_replace_newer_ones(spark, tmp_path):
         start_live_accuracy(spark, str(src), out, ckpt).awaitTermination()
     got = sorted(tuple(r) for r in read_live_accuracy(spark, out).collect())
     assert got == [(1, 1, 0, 0, 0.0), (2, 1, 1, 1, 100.0)]
+
+
+def test_reports_are_added_beside_the_records(spark, sf001, tmp_path):
+    from cinesql.plans.benchmark_logs import benchmark_report
+    from cinesql.sources.records import write_report
+    from cinesql.sources.storage import committed_versions
+
+    records = str(tmp_path / "records")
+    first = write_report(spark, benchmark_report(spark, sf001), records)
+    second = write_report(spark, benchmark_report(spark, sf001), records)
+    assert first != second
+    assert [v for v, _ in committed_versions(spark, records + "_report")] == [1, 2]
+    assert spark.read.json(second).count() == benchmark_report(spark, sf001).count()
