@@ -9,8 +9,6 @@ files); ``root`` may be any Hadoop-compatible URI (local path, ``s3a://``,
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -192,11 +190,6 @@ def value_domains(spark: SparkSession, root: str, columns=CATEGORICAL_COLUMNS) -
     return result
 
 
-def schema_json(df: DataFrame) -> str:
-    """The schema of a DataFrame as compact JSON (for logs and reports)."""
-    return json.dumps(df.schema.jsonValue(), separators=(",", ":"))
-
-
 # The same results in DuckDB SQL, over views named like the tables.
 VALUE_DOMAINS_SQL = """
 SELECT 'actors' AS table_name, 'gender' AS column_name, gender AS value, count(*) AS n_rows FROM actors GROUP BY gender
