@@ -190,6 +190,68 @@ def value_domains(spark: SparkSession, root: str, columns=CATEGORICAL_COLUMNS) -
     return result
 
 
+# Bridge columns and the table whose ``id`` they refer to.
+REFERENCES = (
+    ("movie_roles", "actor_id", "actors"),
+    ("movie_roles", "movie_id", "movies"),
+    ("movies_genres", "movie_id", "movies"),
+    ("movies_directors", "director_id", "directors"),
+    ("movies_directors", "movie_id", "movies"),
+    ("directors_genres", "director_id", "directors"),
+)
+
+
+def dangling_keys(spark: SparkSession, root: str, references=REFERENCES) -> DataFrame:
+    """Per bridge column: rows, rows with a null key, and rows whose key matches no parent id.
+
+    Each column is counted per key value first (map-side, so a key held by a
+    large share of the rows becomes one row), and only those counts are
+    joined to the parent ids.
+    """
+    result = None
+    for table, column, parent in references:
+        per_key = load_table(spark, root, table).groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+        parents = load_table(spark, root, parent).select(F.col("id").alias("key"), F.lit(True).alias("found")).distinct()
+        part = per_key.join(parents, "key", "left").agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+            F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
+            F.coalesce(F.sum(F.when(F.col("key").isNotNull() & F.col("found").isNull(), F.col("n"))), F.lit(0)).alias(
+                "n_dangling"
+            ),
+        ).select(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.lit(parent).alias("parent_table"),
+            F.col("n_rows").cast("long").alias("n_rows"),
+            F.col("n_null").cast("long").alias("n_null"),
+            F.col("n_dangling").cast("long").alias("n_dangling"),
+        )
+        result = part if result is None else result.unionByName(part)
+    return result
+
+
+def repeated_rows(spark: SparkSession, root: str, tables=CATALOG_TABLES) -> DataFrame:
+    """Per table: rows, distinct rows, and rows that exactly repeat another.
+
+    Identical rows are grouped (combined map-side, so a heavily repeated row
+    is counted without gathering its copies in one task).
+    """
+    result = None
+    for name in tables:
+        df = load_table(spark, root, name)
+        groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
+        part = groups.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
+        ).select(
+            F.lit(name).alias("table_name"),
+            "n_rows",
+            "n_distinct",
+            (F.col("n_rows") - F.col("n_distinct")).alias("n_repeated"),
+        )
+        result = part if result is None else result.unionByName(part)
+    return result
+
+
 # The same results in DuckDB SQL, over views named like the tables.
 VALUE_DOMAINS_SQL = """
 SELECT 'actors' AS table_name, 'gender' AS column_name, gender AS value, count(*) AS n_rows FROM actors GROUP BY gender
@@ -209,3 +271,18 @@ FROM information_schema.columns
 WHERE table_name IN ('movies', 'actors', 'directors', 'movie_roles', 'movies_genres', 'movies_directors',
                      'directors_genres')
 """
+
+DANGLING_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, '{p}' AS parent_table, count(*) AS n_rows,
+       count(*) FILTER (WHERE x.{c} IS NULL) AS n_null,
+       count(*) FILTER (WHERE x.{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.id = x.{c})) AS n_dangling
+FROM {t} x"""
+    for t, c, p in REFERENCES
+)
+
+REPEATED_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS n_distinct,
+       (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS n_repeated"""
+    for t in CATALOG_TABLES
+)

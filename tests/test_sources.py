@@ -15,6 +15,8 @@ from tests.conftest import data_dir
         (cases.slice_cases, cases.SLICE_CASES_SQL),
         (catalog.value_domains, catalog.VALUE_DOMAINS_SQL),
         (catalog.describe_catalog, catalog.DESCRIBE_CATALOG_SQL),
+        (catalog.dangling_keys, catalog.DANGLING_KEYS_SQL),
+        (catalog.repeated_rows, catalog.REPEATED_ROWS_SQL),
     ],
 )
 def test_matches_sql(spark, duck_factory, fn, sql, which):
