@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -41,3 +43,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
         )
     return value.rstrip("/")
+
+
+# Driver threads used to run independent Spark calls (small jobs, metadata
+# reads) at once, so their planning and scheduling overlap.
+PARALLEL_JOBS = 8
+
+
+def parallel_map(fn, items, threads: int = PARALLEL_JOBS) -> list:
+    """``[fn(x) for x in items]`` with up to ``threads`` calls in flight."""
+    items = list(items)
+    if len(items) <= 1 or threads <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        return list(pool.map(fn, items))

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinesql.session import parallel_map
+
 # The seven catalog tables, in the order they are described and checked.
 CATALOG_TABLES = (
     "movies",
@@ -73,17 +75,19 @@ def describe_tables(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """One row per table and column, from the Parquet footers alone.
 
     A table that cannot be read gives one row with a non-empty error and
-    does not stop the others. Only schemas reach the driver, never data.
+    does not stop the others. Only schemas reach the driver, never data;
+    the footers of several tables are read at once.
     """
-    rows = []
-    for name, path in tables.items():
+
+    def describe(item):
+        name, path = item
         try:
             schema = spark.read.parquet(path).schema
         except Exception as exc:  # an unreadable table is reported, not raised
-            rows.append((name, None, None, None, None, _error_text(exc)))
-            continue
-        for pos, field in enumerate(schema.fields, start=1):
-            rows.append((name, pos, field.name, field.dataType.simpleString(), True, None))
+            return [(name, None, None, None, None, _error_text(exc))]
+        return [(name, pos, f.name, f.dataType.simpleString(), True, None) for pos, f in enumerate(schema.fields, 1)]
+
+    rows = [row for rows in parallel_map(describe, list(tables.items())) for row in rows]
     return spark.createDataFrame(rows, _DESCRIBE_SCHEMA)
 
 
