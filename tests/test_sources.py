@@ -68,3 +68,20 @@ def test_unreadable_table_gives_error_row(spark, sf001, tmp_path):
     checked = {r.table_name: r for r in catalog.check_tables(spark, tables).collect()}
     assert checked["broken"].error and checked["broken"].row_count is None
     assert checked["movies"].error is None
+
+
+def test_case_csv_with_bom_quotes_and_newlines(spark, tmp_path):
+    path = tmp_path / "gold.csv"
+    # Made-up case file: BOM, a quoted comma, a quoted newline and non-ASCII text.
+    path.write_bytes(
+        "\ufeffid,question,gold_sql\n"
+        '1,"Films, by year?","SELECT year, COUNT(*) FROM movies GROUP BY year"\n'
+        '2,"Two\nlines","SELECT 1"\n'
+        "3,Café crème,\n".encode("utf-8")
+    )
+    rows = [tuple(r) for r in cases.read_cases_csv(spark, str(path)).collect()]
+    assert rows == [
+        ("1", "Films, by year?", "SELECT year, COUNT(*) FROM movies GROUP BY year"),
+        ("2", "Two\nlines", "SELECT 1"),
+        ("3", "Café crème", None),
+    ]
