@@ -26,7 +26,7 @@ def test_matches_sql(spark, duck_factory, fn, sql, which):
 
 def test_slice_window_counts_skipped_rows(spark, tmp_path):
     # Made-up cases: the blank question in position 2 still uses up its place.
-    rows = [("﻿1", "q one", "SELECT 1"), ("2", "  \t", "SELECT 2"), (None, "q three", None), (" 4 ", "q four\n", "SELECT 4")]
+    rows = [("\ufeff1", "q one", "SELECT 1"), ("2", "  \t", "SELECT 2"), (None, "q three", None), (" 4 ", "q four\n", "SELECT 4")]
     spark.createDataFrame(rows, "id string, question string, gold_sql string").coalesce(1).write.parquet(
         str(tmp_path / "cases.parquet")
     )

@@ -15,7 +15,7 @@ FIXTURES = [
     ("DROP TABLE movies;", "DROP TABLE movies", "DROP TABLE movies;", False),
     ("", "", "", False),
     (None, "", "", False),
-    ("  　 ", "", "", False),
+    ("  \u3000 ", "", "", False),
     ("SELECTED 1", "SELECTED 1", "SELECTED 1", True),
     ("a\r\n```\r\nselect 2\r\n```", "select 2", "a\nselect 2", True),
 ]
@@ -38,7 +38,7 @@ def test_unknown_mode_is_refused():
 
 
 texts = st.lists(
-    st.sampled_from(["```", "```sql", "SELECT", "select", ";", ";;", " ", "\n", "\t", "x", "WITH", "\r\n", " "]),
+    st.sampled_from(["```", "```sql", "SELECT", "select", ";", ";;", " ", "\n", "\t", "x", "WITH", "\r\n", "\xa0"]),
     max_size=12,
 ).map("".join)
 
