@@ -58,9 +58,10 @@ def test_laws(spark, raws):
         assert r.fences == r.again
         if r.full.endswith(";"):
             # the text just before one ';' was dropped: fences removed, cut at SELECT
+            # ';;', or two ';' with only white space between them
             cut = r.fences.lower().find("select")
             before = r.fences[cut:].strip(ws) if cut >= 0 else r.fences
-            assert before.endswith(";;")
+            assert before.endswith(";") and before[:-1].rstrip(ws + "\xa0").endswith(";")
 
 
 def test_error_markers_in_list_order(spark):
