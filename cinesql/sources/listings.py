@@ -88,12 +88,17 @@ _COPIED_SCHEMA = T.StructType(
 )
 
 
+def _arrow_uri(uri: str) -> str:
+    """The same location in pyarrow's spelling (Hadoop's ``s3a://`` is ``s3://`` there)."""
+    return "s3://" + uri[len("s3a://"):] if uri.startswith("s3a://") else uri
+
+
 def _copy_partition(source_root: str, target_root: str):
     def copy(batches):
         from pyarrow import fs as pafs
 
-        src_fs, src_base = pafs.FileSystem.from_uri(source_root)
-        dst_fs, dst_base = pafs.FileSystem.from_uri(target_root)
+        src_fs, src_base = pafs.FileSystem.from_uri(_arrow_uri(source_root))
+        dst_fs, dst_base = pafs.FileSystem.from_uri(_arrow_uri(target_root))
         for batch in batches:
             copied = []
             for rel, length in zip(batch["relative_path"], batch["length"]):
@@ -120,6 +125,9 @@ def copy_objects(plan: DataFrame, source_root: str, target_root: str) -> DataFra
     place, and an object already present at the planned size is skipped, so a
     retried task or a restarted sync never copies an object twice nor leaves a
     half-written file under the final name. Returns the plan with ``copied``.
+
+    Roots are local paths or object-store URIs (``s3://`` or ``s3a://``,
+    ``gs://``, ``hdfs://``); executors read credentials from their environment.
     """
     return plan.select("relative_path", "length", "reason").mapInPandas(
         _copy_partition(source_root, target_root), _COPIED_SCHEMA
