@@ -215,7 +215,8 @@ def dangling_keys(spark: SparkSession, root: str, references=REFERENCES) -> Data
     result = None
     for table, column, parent in references:
         per_key = load_table(spark, root, table).groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("n"))
-        parents = load_table(spark, root, parent).select(F.col("id").alias("key"), F.lit(True).alias("found")).distinct()
+        # Parent ids are unique, so the left join adds at most one match per key.
+        parents = load_table(spark, root, parent).select(F.col("id").alias("key"), F.lit(True).alias("found"))
         part = per_key.join(parents, "key", "left").agg(
             F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
             F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
