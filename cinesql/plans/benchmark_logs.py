@@ -187,6 +187,42 @@ def repair_transitions(spark: SparkSession, root: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n_cases"), F.count_distinct("run_id").alias("n_runs"))
 
 
+# Literals masked when statements are reduced to their shape: quoted strings
+# (with doubled quotes inside), then numbers.
+STRING_LITERAL = r"'([^']|'')*'"
+NUMBER_LITERAL = r"\b[0-9]+(\.[0-9]+)?\b"
+
+
+def statement_shape(sql: Column) -> Column:
+    """A statement's shape: cleaned, lower-cased, literals masked as '?',
+    white space collapsed, so rewordings of one query compare equal."""
+    text = F.lower(clean_sql(sql))
+    text = F.regexp_replace(text, STRING_LITERAL, "?")
+    text = F.regexp_replace(text, NUMBER_LITERAL, "?")
+    return trim_ws(F.regexp_replace(text, f"{WHITE_SPACE}+", " "))
+
+
+def statement_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """Recurring statement shapes per case, with how often they failed.
+
+    One row per (case_id, shape_id) over distinct attempts: shape (the masked
+    text), shape_id (its SHA-256), n_attempts, n_runs, n_failed (outputs with
+    an error marker) and example, the smallest raw statement of that shape.
+    A shape written often and failing often is a mistake the model repeats.
+    """
+    attempts = distinct_attempts(spark, root).select(
+        "run_id", "case_id", "sql", statement_shape(F.col("sql")).alias("shape"), has_error(F.col("output")).alias("failed")
+    )
+    return attempts.groupBy("case_id", "shape").agg(
+        F.count(F.lit(1)).alias("n_attempts"),
+        F.count_distinct("run_id").alias("n_runs"),
+        F.count_if("failed").alias("n_failed"),
+        F.min("sql").alias("example"),
+    ).select(
+        "case_id", F.sha2(F.col("shape"), 256).alias("shape_id"), "shape", "n_attempts", "n_runs", "n_failed", "example"
+    )
+
+
 # --------------------------------------------------------------------------
 # Graded run records
 # --------------------------------------------------------------------------
@@ -575,3 +611,20 @@ SELECT first_condition, final_condition, count(*) AS n_cases, count(DISTINCT run
 FROM (SELECT DISTINCT run_id, case_id, first_condition, final_condition FROM r)
 GROUP BY ALL
 """
+
+_DUCK_SHAPE = (
+    "trim(regexp_replace(regexp_replace(regexp_replace(lower(" + _duck_clean("sql") + "), "
+    + "'" + STRING_LITERAL.replace("'", "''") + "', '?', 'g'), "
+    + f"'{NUMBER_LITERAL}', '?', 'g'), '{WHITE_SPACE}+', ' ', 'g'))"
+)
+
+STATEMENT_SHAPES_SQL = f"""
+WITH {_DISTINCT_ATTEMPTS},
+s AS (
+  SELECT run_id, case_id, sql, {_duck_trim(_DUCK_SHAPE)} AS shape,
+         coalesce({_duck_marker('output')} IS NOT NULL, false) AS failed
+  FROM a)
+SELECT case_id, sha256(shape) AS shape_id, shape, count(*) AS n_attempts, count(DISTINCT run_id) AS n_runs,
+       count(*) FILTER (WHERE failed) AS n_failed, min(sql) AS example
+FROM s GROUP BY case_id, shape
+"""
