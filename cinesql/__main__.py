@@ -53,6 +53,7 @@ def _convert(fn, key: str, text: str):
 
 
 def main(argv=None) -> int:
+    """Parse the command line, run one job, then show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m cinesql", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet")

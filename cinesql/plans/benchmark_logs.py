@@ -80,6 +80,7 @@ def classify_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """The attempts log with exact repeated rows counted once."""
     return load_table(spark, root, "attempts").distinct()
 
 

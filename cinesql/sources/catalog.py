@@ -35,6 +35,7 @@ CATEGORICAL_COLUMNS = (
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` is stored under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
