@@ -204,7 +204,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> Da
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             yield out.astype({"doc_id": batch["doc_id"].dtype})
 
-    schema = docs.select("doc_id").schema.add("piece", "int").add("start", "long").add("length", "long").add("ids_crc32", "long")
+    schema = docs.select("doc_id").schema.add("piece", "integer").add("start", "long").add("length", "long").add("ids_crc32", "long")
     return docs.select("doc_id", "text").mapInPandas(run, schema)
 
 
