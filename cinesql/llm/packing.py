@@ -225,7 +225,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
             for i in members:
                 sequence[i], offset[i] = number, at
                 at += lengths[i]
-        return group.assign(sequence_id=(group["group"] << 32) + sequence, offset=offset).drop(columns="group")
+        return group.assign(sequence_id=group["group"] * 2**32 + sequence, offset=offset).drop(columns="group")
 
     schema = pieces.select("*").schema.add("sequence_id", "long").add("offset", "long")
     return dealt.groupBy("group").applyInPandas(run, schema)
