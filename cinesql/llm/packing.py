@@ -17,7 +17,8 @@ import os
 import re
 import zlib
 from array import array
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -101,40 +102,37 @@ def best_fit(lengths: list[int], capacity: int = CAPACITY) -> list[list[int]]:
     return bins
 
 
-def completions(counts: dict[int, int], room: int, width: int = 12) -> list[tuple[int, ...]]:
-    """Up to ``width`` undominated ways to fill ``room`` with the lengths in ``counts``, fullest first.
+def completions(counts: dict[int, int], lengths: list[int], room: int, width: int = 12) -> list[tuple[int, ...]]:
+    """Up to ``width`` undominated ways to fill ``room``, fullest first.
 
-    A filling is dominated if a length left out could take the place of one of
-    its smaller pieces and still fit.
+    ``counts`` says how often each length is left, ``lengths`` has the lengths
+    in rising order. A filling is dominated if a longer piece left out could
+    take the place of one of its pieces and still fit.
     """
-    lengths = sorted((n for n, c in counts.items() if c and n <= room), reverse=True)
     found: list[tuple[int, tuple[int, ...]]] = []
-    visits = 0
-
-    def extend(at: int, left: int, chosen: tuple[int, ...]) -> None:
-        nonlocal visits
-        visits += 1
-        if not lengths or left < lengths[-1] or at >= len(lengths):
-            slack_swap = any(n - c > 0 and n - c <= left and counts[n] > chosen.count(n) for c in set(chosen)
-                             for n in lengths[max(0, bisect_left([-x for x in lengths], -(c + left))):][:4])
-            if not slack_swap:
-                found.append((left, chosen))
-            return
-        first = next((i for i in range(at, len(lengths)) if lengths[i] <= left), len(lengths))
-        if first == len(lengths):
-            extend(first, left, chosen)
-            return
-        for i in range(first, min(first + 3, len(lengths))):
-            if visits > 40 * width or (found and min(found)[0] == 0 and len(found) >= width):
-                return
-            n = lengths[i]
-            if chosen.count(n) < counts[n]:
-                extend(i, left - n, (*chosen, n))
-            else:
-                extend(i + 1, left, chosen)
-
-    extend(0, room, ())
-    return [chosen for _, chosen in sorted(set(found))[:width]] or [()]
+
+    def dominated(left: int, chosen: tuple[int, ...]) -> bool:
+        for c in set(chosen):
+            at = bisect_right(lengths, c)
+            while at < len(lengths) and lengths[at] <= c + left:
+                if counts[lengths[at]] > chosen.count(lengths[at]):
+                    return True
+                at += 1
+        return False
+
+    def extend(most: int, left: int, chosen: tuple[int, ...]) -> None:
+        at, tried = bisect_right(lengths, min(most, left)) - 1, 0
+        while at >= 0 and tried < 3 and len(found) < width:
+            n = lengths[at]
+            if counts[n] > chosen.count(n):
+                tried += 1
+                extend(n, left - n, (*chosen, n))
+            at -= 1
+        if not tried and not dominated(left, chosen):
+            found.append((left, chosen))
+
+    extend(room, room, ())
+    return [chosen for _, chosen in sorted(found)] or [()]
 
 
 def pack(lengths: list[int], capacity: int = CAPACITY, steps: int = 2000) -> list[list[int]]:
@@ -148,9 +146,8 @@ def pack(lengths: list[int], capacity: int = CAPACITY, steps: int = 2000) -> lis
     least = -(-total // capacity)
     if len(best) <= least:
         return best
-    counts: dict[int, int] = {}
-    for n in lengths:
-        counts[n] = counts.get(n, 0) + 1
+    counts = Counter(lengths)
+    rising = sorted(counts)
     allowed = (len(best) - 1) * capacity - total  # waste of a packing with one bin less
     path: list[tuple[int, ...]] = []
     choices: list[list[tuple[int, ...]]] = []
@@ -158,9 +155,9 @@ def pack(lengths: list[int], capacity: int = CAPACITY, steps: int = 2000) -> lis
     while steps and left:
         steps -= 1
         if len(choices) == len(path):
-            top = max(n for n, c in counts.items() if c)
+            top = next(n for n in reversed(rising) if counts[n])
             counts[top] -= 1
-            options = completions(counts, capacity - top)
+            options = completions(counts, rising, capacity - top)
             counts[top] += 1
             choices.append([(top, *o) for o in reversed(options)])
         while choices and (not choices[-1] or waste + capacity - sum(choices[-1][-1]) > allowed):
