@@ -27,6 +27,9 @@ ERROR_MARKERS = (
     "ParseException",
 )
 
+# The same characters as a list, for trimming.
+WHITE_SPACE_CHARS = "\t\n\x0b\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
 FENCE = "```"
 
 CLEAN_MODES = ("full", "fences")
@@ -35,9 +38,9 @@ CLEAN_MODES = ("full", "fences")
 def trim_ws(col: Column) -> Column:
     """Trim Unicode white space (newlines and tabs included) from both ends.
 
-    Spark's ``trim`` removes only spaces, so a regex is used instead.
+    The work grows with the length of the text, also for long runs of blanks.
     """
-    return F.regexp_replace(col, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE_CHARS))
 
 
 def is_blank(col: Column) -> Column:
@@ -59,8 +62,8 @@ def strip_fences(col: Column) -> Column:
 
 def cut_to_select(col: Column) -> Column:
     """Keep the text from the first ``SELECT`` (any case, even inside a word)."""
-    pos = F.regexp_instr(col, F.lit("(?i)select"))
-    return F.when(pos > 0, trim_ws(F.substring(col, pos, 1 << 30))).otherwise(col)
+    found = F.regexp_extract(col, "(?is)select.*", 0)
+    return F.when(found != "", trim_ws(found)).otherwise(col)
 
 
 def drop_one_semicolon(col: Column) -> Column:

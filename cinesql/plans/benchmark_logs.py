@@ -148,13 +148,13 @@ ERROR_CONDITION_PATTERN = r"\[([A-Z][A-Z0-9_]*)(\.[A-Z0-9_]+)?\]"
 
 
 def error_condition(output: Column) -> Column:
-    """The Spark error condition named in an output, else its first error marker, else 'none'."""
+    """The Spark error condition named in a failed output, else its first error marker, else 'none'.
+
+    An output without a marker is clean, whatever its data values look like.
+    """
     named = F.regexp_extract(output, ERROR_CONDITION_PATTERN, 1)
-    return (
-        F.when(named != "", named)
-        .when(error_marker(output).isNotNull(), error_marker(output))
-        .otherwise(F.lit("none"))
-    )
+    failed = error_marker(output).isNotNull()
+    return F.when(failed & (named != ""), named).when(failed, error_marker(output)).otherwise(F.lit("none"))
 
 
 def error_conditions(spark: SparkSession, root: str) -> DataFrame:
@@ -190,7 +190,7 @@ def repair_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 # Literals masked when statements are reduced to their shape: quoted strings
 # (with doubled quotes inside), then numbers.
-STRING_LITERAL = r"'([^']|'')*'"
+STRING_LITERAL = r"'[^']*+(?:''[^']*+)*+'"
 NUMBER_LITERAL = r"\b[0-9]+(\.[0-9]+)?\b"
 
 

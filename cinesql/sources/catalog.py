@@ -98,8 +98,7 @@ def describe_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _error_text(exc: Exception) -> str:
-    text = str(exc).strip() or type(exc).__name__
-    return text.splitlines()[0][:1000]
+    return str(exc).strip() or type(exc).__name__
 
 
 def row_as_json(df: DataFrame) -> Column:
@@ -133,37 +132,24 @@ _CHECK_SCHEMA = T.StructType(
 
 
 def check_tables(spark: SparkSession, tables: dict[str, str], n: int = 5) -> DataFrame:
-    """Row count and a small JSON sample of every table, as one DataFrame.
+    """Row count and a small JSON sample of every table, one row per table.
 
-    Each table contributes one row: ``count(*)`` as a scalar subquery (a
-    partial count per task, then a single-row merge) and the JSON rows of a
-    ``limit(n)`` of the table, so no task ever holds more than ``n`` sampled
-    rows. Unreadable tables give an error row.
+    Tables are read side by side, each by jobs of its own, so one that can't
+    be read, or only in part, gives an error row and the others are still
+    checked. The driver receives a count and ``n`` rows of each.
     """
-    parts = []
-    errors = []
-    for name, path in tables.items():
+    def one(item: tuple[str, str]) -> tuple:
+        name, path = item
         try:
             df = spark.read.parquet(path)
+            # Reading the whole rows finds damage that a count from the footers would miss.
+            rows = df.agg(F.count(F.lit(1)).alias("n"), F.max(F.xxhash64(*df.columns))).first().n
+            sample = [r.j for r in rows_as_json(df.limit(n), "j").collect()]
+            return name, rows, f"[{','.join(sample)}]", None
         except Exception as exc:  # an unreadable table is reported, not raised
-            errors.append((name, None, None, _error_text(exc)))
-            continue
-        row_count = df.select(F.count(F.lit(1))).scalar()
-        sampled = rows_as_json(df.limit(n), "j").agg(
-            F.concat(F.lit("["), F.concat_ws(",", F.collect_list("j")), F.lit("]")).alias("sample")
-        )
-        parts.append(
-            sampled.select(
-                F.lit(name).alias("table_name"),
-                row_count.alias("row_count"),
-                "sample",
-                F.lit(None).cast("string").alias("error"),
-            )
-        )
-    result = spark.createDataFrame(errors, _CHECK_SCHEMA)
-    for part in parts:
-        result = result.unionByName(part)
-    return result
+            return name, None, None, _error_text(exc)
+
+    return spark.createDataFrame(parallel_map(one, tables.items()), _CHECK_SCHEMA)
 
 
 def dataset_check(spark: SparkSession, root: str, n: int = 5) -> DataFrame:

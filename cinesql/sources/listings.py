@@ -117,9 +117,14 @@ def _copy_partition(source_root: str, target_root: str):
     return copy
 
 
-def copy_objects(plan: DataFrame, source_root: str, target_root: str) -> DataFrame:
+COPY_TASK_BYTES = 1 << 30
+
+
+def copy_objects(
+    plan: DataFrame, source_root: str, target_root: str, task_bytes: int = COPY_TASK_BYTES
+) -> DataFrame:
     """Copy each planned object from ``source_root`` to ``target_root`` under its
-    relative path, in parallel, one task per partition of the plan.
+    relative path, dealt over tasks of about ``task_bytes`` each.
 
     Each object is written to a uniquely named staging file and then moved into
     place, and an object already present at the planned size is skipped, so a
@@ -129,7 +134,9 @@ def copy_objects(plan: DataFrame, source_root: str, target_root: str) -> DataFra
     Roots are local paths or object-store URIs (``s3://`` or ``s3a://``,
     ``gs://``, ``hdfs://``); executors read credentials from their environment.
     """
-    return plan.select("relative_path", "length", "reason").mapInPandas(
+    total = plan.agg(F.sum("length")).first()[0] or 0
+    dealt = plan.select("relative_path", "length", "reason").repartition(1 + total // task_bytes, "relative_path")
+    return dealt.mapInPandas(
         _copy_partition(source_root, target_root), _COPIED_SCHEMA
     )
 
