@@ -99,7 +99,10 @@ BASE_KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _card_ok),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _phone_ok, needs="+"),
 )
+# The first two find numbers that the base patterns run together with a number beside them.
 MORE_KINDS = (
+    Kind("card_number", r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])", _card_ok),
+    Kind("phone_number", r"\+[0-9]{1,3}[ -]?\([0-9]{2,4}\)[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9])", needs="+"),
     Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b", mod97_ok, score=0.9),
     Kind("short_card", r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){12,14}(?![0-9])", _short_card_ok, score=0.4,
          context=r"(?i)\b(card|visa|amex|credit|debit|karte|carte|tarjeta)\b"),
@@ -159,14 +162,15 @@ def find_personal_data(
     """One row per row of ``docs(doc_id, text)``: ``doc_id``, ``base_spans`` and ``more_spans``.
 
     Both are arrays of (kind, start, end, score), by kind in the order given
-    and then by start. A null text counts as empty. Other columns are ignored.
+    and then by start; further spans inside a base one are left out. A null text counts as empty. Other columns are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select(
         "doc_id",
         F.concat(*[spans_of(text, k) for k in base]).alias("base_spans"),
         F.concat(*[spans_of(text, k) for k in more]).alias("more_spans"),
-    )
+    ).withColumn("more_spans", F.filter("more_spans", lambda m: ~F.exists(
+        "base_spans", lambda b: (b["start"] <= m["start"]) & (b["end"] >= m["end"]))))
 
 
 def masked(text: Column, kinds: tuple[Kind, ...] = BASE_KINDS + MORE_KINDS) -> Column:
