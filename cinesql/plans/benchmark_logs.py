@@ -325,6 +325,49 @@ def benchmark_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_positions(records: DataFrame) -> DataFrame:
+    """``(run_id, started_at, position)``: runs numbered from 1 by their earliest record, then by id.
+
+    There is one row per run, so ordering them all in one task is cheap.
+    """
+    starts = records.groupBy("run_id").agg(F.min("recorded_at").alias("started_at"))
+    return starts.withColumn("position", F.row_number().over(Window.orderBy("started_at", "run_id")))
+
+
+def run_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and mean latency per run in time order, with the change from the run before."""
+    runs = run_positions(load_table(spark, root, "run_records"))
+    before = Window.orderBy("position")
+    # A run without a timed case reports 0 seconds, which is no basis for a change.
+    timed = F.when(F.col("n_timed") > 0, F.col("mean_seconds"))
+
+    def change(value: Column) -> Column:
+        return F.round(value - F.lag(value).over(before), 6)
+
+    return _metrics(spark, root).join(runs, "run_id").select(
+        "run_id", "position", "started_at", "n_cases", "accuracy_pct",
+        change(F.col("accuracy_pct")).alias("accuracy_change"),
+        "mean_seconds", change(timed).alias("mean_seconds_change"),
+    )
+
+
+def run_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Cases that a run broke or fixed compared with the nearest earlier run that graded them."""
+    runs = run_positions(load_table(spark, root, "run_records")).select("run_id", "position")
+    history = Window.partitionBy("case_id").orderBy("position")
+    record = F.struct("run_id", "is_correct", "pred_sql")
+    return (
+        upsert_run_records(spark, root).join(runs, "run_id")
+        .withColumn("before", F.lag(record).over(history))
+        .where(F.col("before").isNotNull() & (F.col("before.is_correct") != F.col("is_correct")))
+        .select(
+            "run_id", "case_id", F.col("before.run_id").alias("previous_run_id"),
+            F.when(F.col("before.is_correct"), "broken").otherwise("fixed").alias("change"),
+            "question", F.col("before.pred_sql").alias("previous_pred_sql"), "pred_sql",
+        )
+    )
+
+
 def case_difficulty(spark: SparkSession, root: str) -> DataFrame:
     """Cases ranked by how often runs answered them correctly."""
     latest = upsert_run_records(spark, root)
