@@ -9,9 +9,10 @@ weighted Jaccard similarity, and the work per document is its length plus a
 constant, not their product.
 
 Signatures are cut into bands. Documents that share a band are compared, in
-full, with two leaders of their bucket rather than with each other, so a
-bucket of any size costs two comparisons per document. Copies of a text are
-reduced to one before.
+full, with two leaders of their bucket, which joins most of them at two
+comparisons per document. What a bucket still holds apart from its largest
+class is then compared with the rest of the bucket, block against block, so
+no link between classes is missed. Copies of a text are reduced to one before.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, LongType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType
 
 from cinesql.functions.shipping import ship_by_value
 from cinesql.llm.components import components
@@ -33,6 +34,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS = 16
 BAND_ROWS = 4
+BLOCK_ROWS = 512
+BLOCK_BYTES = 16 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -163,6 +166,62 @@ def candidate_pairs(banded: DataFrame) -> DataFrame:
         F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
 
+def _class_links(min_similarity: float):
+    def run(cell: pd.DataFrame) -> pd.DataFrame:
+        left, right = cell[cell["side"] == 0], cell[cell["side"] == 1]
+        found = set()
+        if len(left) and len(right):
+            bands, sizes = np.stack(right["bands"]), right["units"].map(len).to_numpy()
+            classes, units = right["class_id"].to_numpy(), right["units"].tolist()
+            for turn, own_bands, own_class, own in zip(left["turn"], left["bands"], left["class_id"], left["units"]):
+                # Documents that share several bands are compared in the first of them alone.
+                fresh = (classes != own_class) & ((bands == own_bands).argmax(axis=1) == turn)
+                fresh &= (sizes >= min_similarity * len(own)) & (len(own) >= min_similarity * sizes)
+                for i in np.flatnonzero(fresh):
+                    link = (min(own_class, classes[i]), max(own_class, classes[i]))
+                    if link not in found and similarity(own, units[i]) >= min_similarity:
+                        found.add(link)
+        return pd.DataFrame(sorted(found), columns=["a", "b"]).astype(cell["class_id"].dtype)
+
+    return run
+
+
+def links_between_classes(texts: DataFrame, classes: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """``(a, b)``: classes of ``classes(doc_id, class_id)`` that hold similar documents of a shared bucket.
+
+    ``texts`` has ``doc_id``, ``bands`` and ``units``. In each bucket with more
+    than one class, the documents outside its largest class are compared with
+    all others of the bucket. Both sides are dealt into blocks of bounded size,
+    and a task compares two blocks.
+    """
+    banded = texts.select("doc_id", F.octet_length("units").alias("bytes"), F.posexplode("bands").alias("turn", "band")).join(classes, "doc_id")
+    sizes = banded.groupBy("band", "class_id").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"))
+    largest = F.max(F.struct("n", "class_id", "bytes"))
+
+    def blocks(n: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(n / BLOCK_ROWS, size / BLOCK_BYTES)).cast("int")
+
+    mixed = (
+        sizes.groupBy("band").agg(largest.alias("top"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
+        .where(F.col("n") > F.col("top.n"))
+        .select("band", F.col("top.class_id").alias("top"), blocks(F.col("n"), F.col("bytes")).alias("all_blocks"),
+                blocks(F.col("n") - F.col("top.n"), F.col("bytes") - F.col("top.bytes")).alias("apart_blocks"))
+    )
+    open_rows = written(banded.drop("bytes").join(mixed, "band"), "mixed-buckets")
+    rows = open_rows.join(texts.select("doc_id", "bands", "units"), "doc_id")
+
+    def dealt(side: int, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
+        return rows.where(F.lit(side == 1) | (F.col("class_id") != F.col("top"))).select(
+            "band", "turn", "class_id", "bands", "units", F.lit(side).alias("side"),
+            F.pmod(F.xxhash64("doc_id"), F.col(own_blocks)).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other_blocks) - 1)).alias(other))
+
+    cells = dealt(0, "i", "apart_blocks", "j", "all_blocks").unionByName(dealt(1, "j", "all_blocks", "i", "apart_blocks"))
+    kind = classes.schema["class_id"].dataType
+    schema = StructType().add("a", kind).add("b", kind)
+    return cells.groupBy("band", "i", "j").applyInPandas(_class_links(min_similarity), schema).distinct()
+
+
 def near_duplicates(
     docs: DataFrame, min_similarity: float = MIN_SIMILARITY, words: int = SHINGLE_WORDS
 ) -> DataFrame:
@@ -184,10 +243,15 @@ def near_duplicates(
         pairs.join(units.toDF("a", "units_a"), "a").join(units.toDF("b", "units_b"), "b")
         .where(_similar(min_similarity)("units_a", "units_b")).select("a", "b")
     )
-    classes = components(links)
-    class_id = F.coalesce("component", "first")
-    return members.join(classes, F.col("first") == F.col("node"), "left").select(
-        "doc_id", class_id.alias("class_id"), (F.col("doc_id") == class_id).alias("kept"))
+    near = texts.select("doc_id").distinct().join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    classes = written(near.select("doc_id", F.coalesce("component", "doc_id").alias("class_id")), "classes")
+    merged = components(links_between_classes(texts, classes, min_similarity))
+    class_id = F.coalesce("component", "class_id")
+    return (
+        members.join(classes.withColumnRenamed("doc_id", "first"), "first", "left")
+        .join(merged, F.col("class_id") == F.col("node"), "left")
+        .select("doc_id", class_id.alias("class_id"), (F.col("doc_id") == class_id).alias("kept"))
+    )
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

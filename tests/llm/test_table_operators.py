@@ -6,8 +6,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinesql.llm import near_text, near_vectors, sharding, url_filter
+from cinesql.llm.components import components
 
 
 def test_shards_hold_whole_groups_without_gaps(spark):
@@ -70,6 +72,39 @@ def test_copies_near_and_exact(spark):
     assert near_text.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_classes_match_comparing_all_pairs(spark):
+    # One text with 0 to 12 words changed at random places, so copies lie on both sides of the threshold.
+    pick = random.Random(5)
+    original = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(400):
+        words = list(original)
+        for at in pick.sample(range(200), i % 13):
+            words[at] = f"x{pick.random()}"
+        texts.append(" ".join(words))
+    units = [(near_text.unit_strips(near_text.shingles(t)) >> np.uint64(32)).astype("<u4").tobytes() for t in texts]
+    want = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if want[i] != want[j] and near_text.similarity(units[i], units[j]) >= 0.8:
+                low, high = sorted((want[i], want[j]))
+                want = [low if c == high else c for c in want]
+    assert 1 < len(set(want)) < len(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_text.near_duplicates(docs).collect()} == dict(enumerate(want))
+    # Without any class to start from, the comparison of blocks alone finds every class.
+    alone = docs.select("doc_id", F.col("doc_id").alias("class_id"))
+    links = near_text.links_between_classes(near_text.signed(docs), alone)
+    found = {r.node: r.component for r in components(links).collect()}
+    assert [found.get(i, i) for i in range(len(texts))] == want
+
+
+def test_repeated_rows_are_classed_once_each(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (2, "d e f"), (3, None), (3, "")], "doc_id long, text string")
+    got = sorted((r.doc_id, r.class_id) for r in near_text.near_duplicates(docs).collect())
+    assert got == [(1, 1), (1, 1), (2, 2), (3, 3), (3, 3)]
+
+
 def test_vector_links_match_all_pairs(spark):
     pick = np.random.default_rng(8)
     centre = pick.standard_normal((30, 16))
