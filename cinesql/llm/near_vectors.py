@@ -1,23 +1,23 @@
-"""Near-duplicate vectors by NN-descent over a neighbour graph.
-
-The graph starts from random hyperplanes: vectors of one label on the same
-side of all planes of a table share a bucket, and each takes the bucket's two
-leaders as neighbours. Each round then joins neighbours of neighbours and
-keeps the closest few. Lists are short and no list holds the followers of a
-leader, so the work per vector is bounded.
-
-A vector whose whole list lies above the threshold is saturated: it may have
-more links than the list has room for. Its list is enlarged to everything
-that the graph connects it with, compared block against block; this also
-settles the links of all other vectors exactly within what they are connected
-with. ``audit_recall`` measures what the graph missed against brute force.
+"""Near-duplicate vectors by random hyperplanes and exact comparison within buckets.
+
+Vectors of one label on the same side of all planes of a table share a bucket,
+and all vectors of a bucket are compared, block against block. The number of
+planes follows the size of the label, so buckets stay small, and the number of
+tables follows the planes, so a link is as likely to be found in a large label
+as in a small one. Labels for which that costs more than comparing everything
+are one bucket, which misses nothing.
+
+Vectors in overfull buckets are compared with a leader first. Those that it
+joins form classes, and the largest class of a bucket isn't compared with
+itself. Links are then counted exactly within the components found.
+``audit_recall`` measures what was missed against brute force.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
@@ -26,10 +26,8 @@ from cinesql.llm.components import components
 from cinesql.llm.tables import read_table, written
 
 THRESHOLD = 0.93
-TABLES = 16
-PLANES = 10
-NEIGHBOURS = 6
-ROUNDS = 2
+MISSED = 1e-4  # the chance that a link right at the threshold shares no bucket
+BUCKET = 1024
 BLOCK = 512
 
 
@@ -43,17 +41,32 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
 @F.pandas_udf(DoubleType())
 def cosine(a: pd.Series, b: pd.Series) -> pd.Series:
     """The cosine of two vectors of the same length."""
-    return pd.Series((unit_rows(a) * unit_rows(b)).sum(axis=1)) if len(a) else pd.Series(dtype=float)
-
-
-def _buckets(tables: int, planes: int):
-    def sides(vectors: pd.Series) -> pd.Series:
-        if not len(vectors):
-            return pd.Series(dtype=object)
-        rows = unit_rows(vectors)
-        normals = np.random.default_rng(11).standard_normal((rows.shape[1], tables * planes))
-        bits = (rows @ normals > 0).reshape(len(rows), tables, planes) @ (1 << np.arange(planes, dtype=np.int64))
-        return pd.Series((bits * tables + np.arange(tables)).tolist())
+    out = pd.Series(0.0, index=a.index)
+    for at in a.groupby(a.map(len)).groups.values():
+        out[at] = (unit_rows(a[at]) * unit_rows(b[at])).sum(axis=1)
+    return out
+
+
+def planes_and_tables(count: int, threshold: float) -> tuple[int, int]:
+    """How many planes a table has, and how many tables there are, for a label of ``count`` vectors."""
+    planes = int(np.ceil(np.log2(max(count / BUCKET, 1))))
+    together = (1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi) ** planes
+    if together in (0, 1):
+        return 0, 1
+    tables = int(np.ceil(np.log(MISSED) / np.log1p(-together)))
+    return (planes, tables) if tables < count / BUCKET else (0, 1)
+
+
+def _buckets(threshold: float):
+    def sides(vectors: pd.Series, counts: pd.Series) -> pd.Series:
+        out = pd.Series([[0]] * len(vectors), index=vectors.index, dtype=object)
+        for (length, count), at in vectors.groupby([vectors.map(len), counts]).groups.items():
+            planes, tables = planes_and_tables(count, threshold)
+            if planes:
+                rows, random = unit_rows(vectors[at]), np.random.default_rng(11)
+                bits = [(rows @ random.standard_normal((length, planes)) > 0) @ (1 << np.arange(planes)) for _ in range(tables)]
+                out[at] = pd.Series((np.stack(bits, axis=1) * tables + np.arange(tables)).tolist(), index=at)
+        return out
 
     return F.pandas_udf(sides, ArrayType(LongType()))
 
@@ -64,37 +77,60 @@ def comparable(embedding: Column, label: Column) -> Column:
     return label.isNotNull() & embedding.isNotNull() & ~bad & F.exists(embedding, lambda x: x != 0)
 
 
-def _with_cosine(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``(a, b, cosine)`` of distinct pairs ``(a, b)``."""
-    at_a, at_b = vectors.toDF("a", "x"), vectors.toDF("b", "y")
-    return pairs.join(at_a, "a").join(at_b, "b").select("a", "b", cosine("x", "y").alias("cosine"))
-
+def _class_links(threshold: float):
+    def run(cell: pd.DataFrame) -> pd.DataFrame:
+        rows, classes = unit_rows(cell["embedding"]), cell["class_id"].to_numpy()
+        near = (rows @ rows.T >= threshold) & (classes[:, None] != classes[None, :])
+        waiting, found = near.any(axis=1), []
+        for start in np.flatnonzero(waiting):
+            ahead = np.array([start]) if waiting[start] else np.array([], int)
+            while len(ahead):  # all that links reach is named once, however many links there are
+                waiting[ahead] = False
+                found += [(classes[start], classes[i]) for i in ahead]
+                ahead = np.flatnonzero(near[ahead].any(axis=0) & waiting)
+        return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
 
-def _closest(edges: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    return edges.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= k).drop("nth")
+    return run
 
 
-def neighbour_graph(rows: DataFrame, rounds: int = ROUNDS, k: int = NEIGHBOURS) -> DataFrame:
-    """``(a, b, cosine)``: up to ``k`` close neighbours of the same label for each of ``rows(vec_id, embedding, label)``."""
+def connecting_links(rows: DataFrame, threshold: float) -> DataFrame:
+    """``(a, b)``: enough pairs of ``rows(vec_id, embedding, label)`` to connect all that links of a shared bucket connect."""
+    key = ["label", "size", "bucket"]  # vectors of different lengths are never compared
+    sized = rows.withColumn("size", F.size("embedding"))
+    counts = sized.groupBy("label", "size").agg(F.count(F.lit(1)).alias("count"))
+    banded = written(
+        sized.join(counts, ["label", "size"]).select("vec_id", "label", "size", F.explode(_buckets(threshold)("embedding", "count")).alias("bucket")),
+        "buckets")
+    leaders = (
+        banded.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("vec_id"), "vec_id")).alias("leader"))
+        .where(F.col("n") > 2 * BUCKET).select(*key, F.col("leader.vec_id").alias("b"))
+    )
     vectors = rows.select("vec_id", "embedding")
-    size = F.size("embedding")  # vectors of different lengths are never compared
-    banded = rows.select("vec_id", "label", size.alias("size"), F.explode(_buckets(TABLES, PLANES)("embedding")).alias("bucket"))
-    place = F.struct(F.xxhash64("vec_id", "bucket").alias("order"), "vec_id")
-    leaders = banded.groupBy("label", "size", "bucket").agg(F.min(place).alias("low"), F.max(place).alias("high")).select(
-        "label", "size", "bucket", F.array("low.vec_id", "high.vec_id").alias("leaders"))
-    pairs = (
-        banded.join(leaders, ["label", "size", "bucket"])
-        .select(F.col("vec_id").alias("a"), F.explode("leaders").alias("b")).where("a != b").distinct()
+    led = written(
+        banded.join(leaders, key).select(F.col("vec_id").alias("a"), "b").where("a != b").distinct()
+        .join(vectors.toDF("a", "x"), "a").join(vectors.toDF("b", "y"), "b").where(cosine("x", "y") >= threshold).select("a", "b"),
+        "led")
+    classes = components(led).toDF("vec_id", "class_id")
+    placed = written(banded.join(classes, "vec_id", "left").withColumn("class_id", F.coalesce("class_id", "vec_id")), "classes")
+
+    # A class that fills blocks of its own is compared with the others of its bucket only.
+    own = F.when(F.col("top.n") > BUCKET, F.col("top.n")).otherwise(0)
+    mixed = (
+        placed.groupBy(*key, "class_id").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(key).agg(F.sum("n").alias("n"), F.max(F.struct("n", "class_id")).alias("top")).where(F.col("n") > F.col("top.n"))
+        .select(*key, F.when(own > 0, F.col("top.class_id")).alias("top"), F.ceil(own / BUCKET).cast("int").alias("top_blocks"),
+                F.ceil((F.col("n") - own) / BUCKET).cast("int").alias("blocks"))
+    )
+    in_top, total = F.col("class_id").eqNullSafe(F.col("top")), F.col("blocks") + F.col("top_blocks")
+    place = F.when(in_top, F.col("blocks") + F.pmod(F.xxhash64("vec_id"), F.greatest("top_blocks", F.lit(1)))).otherwise(
+        F.pmod(F.xxhash64("vec_id"), F.col("blocks"))).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.when(in_top, F.col("blocks")).otherwise(total) - 1), lambda i: (i != F.col("i")) | (total == 1))
+    cells = (
+        placed.join(mixed, key).withColumn("i", place).withColumn("j", F.explode(others)).join(vectors, "vec_id")
+        .select(*key, F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"), "class_id", "embedding")
     )
-    graph = written(_closest(_with_cosine(pairs, vectors), k), "neighbours")
-    for _ in range(rounds):
-        beyond = (
-            graph.select("a", F.col("b").alias("via")).join(graph.select(F.col("a").alias("via"), "b"), "via")
-            .select("a", "b").where("a != b").distinct().join(graph, ["a", "b"], "left_anti")
-        )
-        graph = written(_closest(graph.unionByName(_with_cosine(beyond, vectors)), k), "neighbours")
-    return graph
+    between = cells.groupBy(*key, "i", "j").applyInPandas(_class_links(threshold), "a long, b long").where("a != b")
+    return led.unionByName(written(between, "between"))
 
 
 def _count_links(threshold: float):
@@ -134,8 +170,7 @@ def near_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataFra
     links. Ids must be unique and not null. Other columns are ignored.
     """
     rows = written(embeddings.where(comparable(F.col("embedding"), F.col("label"))).select("vec_id", "embedding", "label"), "vectors")
-    links = neighbour_graph(rows).where(F.col("cosine") >= threshold).select("a", "b")
-    groups = components(links)
+    groups = components(connecting_links(rows, threshold))
     members = rows.join(groups, rows["vec_id"] == groups["node"]).select("vec_id", "embedding", "component")
     counts = link_counts(members, threshold)
     component = F.coalesce("component", "vec_id")

@@ -120,6 +120,26 @@ def test_vector_links_match_all_pairs(spark):
     assert all(got[i].n_links <= near[i].sum() - 1 for i in range(300))
 
 
+def test_lone_pairs_are_found_in_a_large_label(spark):
+    pick = np.random.default_rng(9)
+    rows = pick.standard_normal((20_000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    aside = pick.standard_normal((500, 64))
+    aside -= (aside * rows[:500]).sum(axis=1, keepdims=True) * rows[:500]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    rows[500:1000] = 0.95 * rows[:500] + (1 - 0.95 ** 2) ** 0.5 * aside
+    # One large group of near copies, and one vector of another length.
+    rows[1000:5000] = rows[1000] + 0.01 * pick.standard_normal((4000, 64))
+    table = spark.createDataFrame([*((i, r.tolist(), 1) for i, r in enumerate(rows)), (20_000, [1.0, 2.0], 1)], "vec_id long, embedding array<double>, label int")
+    assert near_vectors.planes_and_tables(len(rows), near_vectors.THRESHOLD)[0] > 0
+    found = near_vectors.near_vectors(table).cache()
+    assert near_vectors.audit_recall(table, found, spark.range(0, 1000, 50).withColumnRenamed("id", "vec_id")) >= 0.95
+    got = {r.vec_id: r for r in found.collect()}
+    assert sum(got[i].n_links == 1 for i in range(1000)) >= 995
+    assert all(got[i].n_links == 3999 and got[i].component_id == 1000 for i in range(1000, 5000))
+    assert got[20_000].n_links == 0
+
+
 def test_urls_and_rules(spark):
     urls = [None, "", "no scheme", "HTTP://WWW.Example.COM/en/1?x#y", "http://a.example.com/en/2", "http://x.net/es/3",
             "http://x.net/de/3", "http://x.net", "http://y.com/en/1", "http://notexample.com/en/", "a://b://c/d", "http://x.net/es"]
