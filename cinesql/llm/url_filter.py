@@ -1,12 +1,14 @@
 """URL filter: host and path rules, and a tree of path templates for the rest.
 
-Paths are generalised per host: segments that look like identifiers, and
-segments under a node with too many different children, become wildcards.
-Pages that a rule decides are the labelled examples. Sibling branches with the
-same shape below them and a similar share of blocked examples are merged, so
-that small branches are judged together, and a merged template is rejected
-when its smoothed share of blocked examples is high. A page that no rule
-decides is blocked if its template is rejected, else allowed.
+Paths are generalised per host: segments that look like identifiers become
+wildcards, and so do the rare sections of a site most of whose pages lie in
+rare sections. Pages that a rule decides are the labelled examples. Sibling
+branches with the same shape below them and a similar share of blocked
+examples are merged, so that small branches are judged together, and a merged
+template is rejected when its smoothed share of blocked examples is high.
+Branches without examples are never merged with others, so nothing is held
+against them. A page that no rule decides is blocked if its template is
+rejected, else allowed.
 
 Only the table of templates is joined back, and only its rejected rows.
 """
@@ -64,28 +66,30 @@ def _template(path: Column) -> Column:
 
 
 def rejected_templates(
-    pages: DataFrame, max_children: int = 50, weight: float = 5.0, min_purity: float = 0.8
+    pages: DataFrame, rare: int = 5, weight: float = 5.0, min_purity: float = 0.8
 ) -> DataFrame:
     """``(host, template)`` of the branches to reject, from ``pages(host, template, blocked)``.
 
     ``blocked`` is 1 or 0 for labelled pages and null for others.
-    ``max_children`` is how many different sections a site's root may have
-    before they count as variable; ``weight`` the number of imagined examples,
+    A section of a site with fewer than ``rare`` pages is rare; if most pages
+    of the site lie in such sections, they are judged as one. ``weight`` is the number of imagined examples,
     half of them blocked, that smooth a share; a template is rejected from
     ``min_purity`` on.
     """
+    first = F.coalesce(F.get("template", F.lit(0)), F.lit("/"))  # no segment holds a slash
     counts = pages.groupBy("host", "template").agg(
-        F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"))
-    roots = counts.groupBy("host").agg(F.count_distinct(F.get("template", F.lit(0))).alias("children"))
-    first = F.get("template", F.lit(0))
+        F.count(F.lit(1)).alias("pages"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"))
+    sections = counts.groupBy("host", first.alias("first")).agg(F.sum("pages").alias("size"))
+    roots = sections.groupBy("host").agg(
+        (2 * F.sum(F.when(F.col("size") < rare, F.col("size")).otherwise(0)) > F.sum("size")).alias("variable"))
     below = F.array_join(F.slice("template", 2, DEPTH + 1), "/")
 
     def purity(blocked: Column, labelled: Column) -> Column:
         return (blocked + weight / 2) / (labelled + weight)
 
     branches = (
-        counts.join(roots, "host")
-        .withColumn("branch", F.when(F.col("children") > max_children, "*").otherwise(first))
+        counts.where("labelled > 0").withColumn("first", first).join(sections, ["host", "first"]).join(roots, "host")
+        .withColumn("branch", F.when(F.col("variable") & (F.col("size") < rare), "*").otherwise(F.col("first")))
         .withColumn("below", below)
         .groupBy("host", "branch", "below")
         .agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"), F.collect_set("template").alias("templates"))

@@ -163,3 +163,12 @@ def test_a_bad_branch_is_rejected_beyond_its_examples(spark):
     rules = tuple(("block", f"h.org/spam/{i}") for i in range(2, 10))
     got = {r.page_id: r for r in url_filter.judge_urls(pages, rules).collect()}
     assert got[99].rule is None and got[99].verdict == "block" and got[100].verdict == "allow"
+
+
+def test_many_sections_do_not_condemn_clean_ones(spark):
+    for sections in (10, 80):
+        urls = [f"http://x.net/{s}/{i}" for s in ("es", "fr") for i in range(20)]
+        clean = [f"http://x.net/{chr(97 + k // 26)}{chr(97 + k % 26)}q/{i}" for k in range(sections) for i in range(3)]
+        pages = spark.createDataFrame(list(enumerate(urls + clean)), "page_id long, url string")
+        got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages).collect()}
+        assert [got[i] for i in range(len(got))] == ["block"] * len(urls) + ["allow"] * len(clean)
