@@ -87,21 +87,20 @@ def rejected_templates(
     def purity(blocked: Column, labelled: Column) -> Column:
         return (blocked + weight / 2) / (labelled + weight)
 
-    branches = (
+    placed = (
         counts.where("labelled > 0").withColumn("first", first).join(sections, ["host", "first"]).join(roots, "host")
         .withColumn("branch", F.when(F.col("variable") & (F.col("size") < rare), "*").otherwise(F.col("first")))
         .withColumn("below", below)
-        .groupBy("host", "branch", "below")
-        .agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"), F.collect_set("template").alias("templates"))
     )
     # Siblings are alike if the same follows them and their shares lie in the same fifth.
-    alike = F.floor(5 * purity(F.col("blocked"), F.col("labelled"))).alias("alike")
-    return (
-        branches.groupBy("host", "below", alike)
-        .agg(purity(F.sum("blocked"), F.sum("labelled")).alias("purity"), F.flatten(F.collect_list("templates")).alias("templates"))
-        .where(F.col("purity") >= min_purity)
-        .select("host", F.explode("templates").alias("template"))
+    branches = (
+        placed.groupBy("host", "branch", "below").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+        .withColumn("alike", F.floor(5 * purity(F.col("blocked"), F.col("labelled"))))
     )
+    bad = branches.groupBy("host", "below", "alike").agg(purity(F.sum("blocked"), F.sum("labelled")).alias("purity")).where(
+        F.col("purity") >= min_purity)
+    rejected = branches.join(bad, ["host", "below", "alike"], "left_semi").select("host", "branch", "below")
+    return placed.join(rejected, ["host", "branch", "below"], "left_semi").select("host", "template")
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:

@@ -172,3 +172,10 @@ def test_many_sections_do_not_condemn_clean_ones(spark):
         pages = spark.createDataFrame(list(enumerate(urls + clean)), "page_id long, url string")
         got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages).collect()}
         assert [got[i] for i in range(len(got))] == ["block"] * len(urls) + ["allow"] * len(clean)
+
+
+def test_templates_of_a_host_are_never_gathered_in_one_row(spark):
+    pages = spark.createDataFrame([("h", ["a", "*"], 1)] * 20, "host string, template array<string>, blocked int")
+    rejected = url_filter.rejected_templates(pages)
+    assert [tuple(r) for r in rejected.collect()] == [("h", ["a", "*"])]
+    assert "collect_" not in rejected._jdf.queryExecution().optimizedPlan().toString()
