@@ -22,12 +22,15 @@ def shared_folder(spark: SparkSession) -> str:
     return checkpoint_dir(spark)
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
+def written(df: DataFrame, label: str, *folders: str) -> DataFrame:
     """``df`` as a Parquet table in the shared checkpoint folder, read back.
 
+    Each value of the columns ``folders`` gets a folder of its own, so that a
+    later job can read it alone.
+
     Later jobs read the files instead of computing ``df`` again, and a lost
     executor costs no more than the tasks that ran on it.
     """
     path = f"{shared_folder(df.sparkSession)}/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
