@@ -131,7 +131,7 @@ def send_totals_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def subtree_totals(nodes: DataFrame, in_one: bool = False) -> DataFrame:
     """``nodes`` with their subtrees' totals; nodes of one ``shard`` are processed together."""
-    dealt = nodes.coalesce(1) if in_one else nodes.repartition("shard")
+    dealt = nodes.repartition(1) if in_one else nodes.repartition("shard")
     order = [F.col("depth").desc(), F.col("x"), F.col("y")]
     return dealt.sortWithinPartitions(*order).mapInPandas(send_totals_up, nodes.schema)
 
@@ -139,19 +139,17 @@ def subtree_totals(nodes: DataFrame, in_one: bool = False) -> DataFrame:
 def _id_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Runs of ids of one node as texts of bounded length; rows come sorted by node, then by id."""
     node, ids = None, []
-
-    def chunk() -> pd.DataFrame:
-        return pd.DataFrame([(*node, ids[0], ",".join(map(str, ids)))], columns=[*KEY, "first", "ids"])
-
     for batch in batches:
+        rows = []
         for *key, conv_id in zip(*[batch[c].tolist() for c in (*KEY, "conv_id")]):
             if ids and (key != node or len(ids) >= ID_CHUNK):
-                yield chunk()
+                rows.append((*node, ids[0], ",".join(map(str, ids))))
                 ids = []
             node = key
             ids.append(conv_id)
+        yield pd.DataFrame(rows, columns=[*KEY, "first", "ids"])
     if ids:
-        yield chunk()
+        yield pd.DataFrame([(*node, ids[0], ",".join(map(str, ids)))], columns=[*KEY, "first", "ids"])
 
 
 def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

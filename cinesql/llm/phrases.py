@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cinesql.functions.shipping import ship_by_value
 from cinesql.llm.flat_words import ODD, FlatWords, chunks
-from cinesql.llm.sparse_counters import BITMAP_BITS, COUNTERS, counters_of, is_marked, mix, reached
+from cinesql.llm.sparse_counters import BITMAP_BITS, COUNTERS, counters_of, is_marked, mix, opened, reached, shared
 from cinesql.llm.tables import read_table, written
 
 MIN_COUNT = 30
@@ -119,9 +119,10 @@ def open_phrases(codes: np.ndarray, longest: int, frequent: np.ndarray, before:
 
 def _scan(longest: int, frequent, before, words: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, old = opened(frequent), opened(before)
         yield from counters_of(
             keys for batch in batches for codes in batch["codes"]
-            for keys in open_phrases(np.frombuffer(codes, np.uint32), longest, frequent.value, before.value, words))
+            for keys in open_phrases(np.frombuffer(codes, np.uint32), longest, now, old, words))
 
     return run
 
@@ -131,9 +132,9 @@ def frequent_phrase_bitmap(coded: DataFrame, min_count: int, longest: int, shard
 
     ``coded(shard, codes)`` is a written table, partitioned by shard.
     """
-    context = coded.sparkSession.sparkContext
+    spark = coded.sparkSession
     known = [np.zeros(1 << (BITMAP_BITS - 3), np.uint8)]
-    sent, scans = [context.broadcast(known[0])], []
+    sent, scans = [shared(spark, known[0])], []
     while True:
         turn = len(scans)
         before = max(turn - shards, 0)
@@ -144,13 +145,14 @@ def frequent_phrase_bitmap(coded: DataFrame, min_count: int, longest: int, shard
         known.append(known[-1] | reached(cycle, min_count))
         if turn + 1 >= shards and np.array_equal(known[-1], known[turn + 1 - shards]):
             return known[-1]
-        sent.append(context.broadcast(known[-1]))
+        sent.append(shared(spark, known[-1]))
         if before:
-            sent[before - 1].unpersist()
+            sent[before - 1].destroy()
 
 
 def _count(longest: int, frequent):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        marks = opened(frequent)
         names: dict[int, tuple[str, int, str]] = {}
         keys, counts, totals = [], [], {}
 
@@ -170,7 +172,7 @@ def _count(longest: int, frequent):
             marked = None
             for length, (key, whole) in enumerate(phrase_keys(codes, longest), 1):
                 among = whole if marked is None else whole & marked[:-1] & marked[1:]
-                marked = _marked_at(frequent.value, key, among)
+                marked = _marked_at(marks, key, among)
                 starts = np.flatnonzero(marked)
                 found, first, n = np.unique(key[starts], return_index=True, return_counts=True)
                 keys.append(found)
@@ -198,7 +200,7 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LO
     """
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     coded = written(rows.mapInPandas(_encode(shards), "shard int, codes binary"), "coded-texts", "shard")
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_phrase_bitmap(coded, min_count, longest, shards))
+    frequent = shared(docs.sparkSession, frequent_phrase_bitmap(coded, min_count, longest, shards))
     counts = rows.mapInPandas(_count(longest, frequent), "lang string, words int, phrase string, n bigint")
     return counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where(
         (F.col("n") >= min_count) | (F.col("words") == 0))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cinesql.functions.shipping import ship_by_value
 from cinesql.llm.flat_words import ODD, FlatWords, chunks
-from cinesql.llm.sparse_counters import COUNTERS, counters_of, is_marked, mix, reached
+from cinesql.llm.sparse_counters import COUNTERS, counters_of, is_marked, mix, opened, reached, shared
 from cinesql.llm.tables import read_table
 
 WINDOW_WORDS = 20
@@ -114,14 +114,14 @@ def _combined(parts: list[pd.DataFrame]) -> pd.DataFrame:
 
 def _windows(bitmap, words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
+        marks, held, size = opened(bitmap), [], 0
         for batch in batches:
             at = 0
             for texts in chunks(batch["text"]):
                 ids = batch["doc_id"].to_numpy()[at: at + len(texts)]
                 at += len(texts)
                 windows = Windows(texts, words)
-                starts, a = windows.doubtful(bitmap.value)
+                starts, a = windows.doubtful(marks)
                 b = windows.second_hashes(starts)
                 held.append(pd.DataFrame({
                     "a": a.astype(np.int64), "b": b.astype(np.int64), "doc_id": ids[windows.text[starts]]}))
@@ -161,11 +161,12 @@ def _kept_texts(texts: list[bytes], firsts: list, bitmap: np.ndarray, words: int
 
 def _removal(bitmap, words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        marks = opened(bitmap)
         for batch in batches:
             rows = []
             for texts in chunks(batch["text"]):
                 firsts = batch["firsts"].iloc[len(rows): len(rows) + len(texts)].tolist()
-                rows += _kept_texts(texts, firsts, bitmap.value, words)
+                rows += _kept_texts(texts, firsts, marks, words)
             out = pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"], index=batch.index)
             yield pd.concat([batch.drop(columns=["text", "firsts"]), out], axis=1)
 
@@ -196,7 +197,7 @@ def remove_repeated_passages(docs: DataFrame, words: int = WINDOW_WORDS) -> Data
     rows = docs.select("doc_id", "text")
     placed = rows.where(F.col("doc_id").isNotNull())
     counters = placed.select("text").mapInPandas(_sketch(words), COUNTERS)
-    bitmap = spark.sparkContext.broadcast(reached(counters, 2))
+    bitmap = shared(spark, reached(counters, 2))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     windows = placed.mapInPandas(_windows(bitmap, words), f"a bigint, b bigint, doc_id {id_type}")
     firsts = (

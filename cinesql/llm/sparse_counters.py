@@ -11,11 +11,13 @@ the bitmap can name a key too many but never one too few.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 from cinesql.functions.shipping import ship_by_value
 
@@ -115,6 +117,16 @@ def reached(counters: DataFrame, threshold: int) -> np.ndarray:
     return bitmap.reshape(-1)
 
 
+def shared(spark: SparkSession, bitmap: np.ndarray) -> Broadcast:
+    """A bitmap for all tasks, compressed: few of its bits are set."""
+    return spark.sparkContext.broadcast(zlib.compress(bitmap.tobytes(), 1))
+
+
+def opened(bitmap: Broadcast) -> np.ndarray:
+    """The bitmap of :func:`shared`, for use in a task."""
+    return np.frombuffer(zlib.decompress(bitmap.value), np.uint8)
+
+
 def is_marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether the bitmap marks each 64-bit hash."""
     at = keys >> np.uint64(64 - BITMAP_BITS)
