@@ -133,19 +133,20 @@ def frequent_phrase_bitmap(coded: DataFrame, min_count: int, longest: int, shard
     ``coded(shard, codes)`` is a written table, partitioned by shard.
     """
     spark = coded.sparkSession
-    known = [np.zeros(1 << (BITMAP_BITS - 3), np.uint8)]
-    sent, scans = [shared(spark, known[0])], []
+    frequent = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
+    quiet, sent, scans = 0, [shared(spark, frequent)], []  # what was frequent before each scan
     while True:
         turn = len(scans)
         before = max(turn - shards, 0)
         scan = coded.where(F.col("shard") == turn % shards).select("codes").mapInPandas(
             _scan(longest, sent[turn], sent[before], turn < shards), COUNTERS)
         scans.append(written(scan, "phrase-counters"))
-        cycle = reduce(DataFrame.unionByName, scans[-shards:])
-        known.append(known[-1] | reached(cycle, min_count))
-        if turn + 1 >= shards and np.array_equal(known[-1], known[turn + 1 - shards]):
-            return known[-1]
-        sent.append(shared(spark, known[-1]))
+        known = int(np.bitwise_count(frequent).sum())
+        frequent |= reached(reduce(DataFrame.unionByName, scans[-shards:]), min_count)
+        quiet = quiet + 1 if int(np.bitwise_count(frequent).sum()) == known else 0
+        if quiet >= shards:  # nothing has become frequent for a full cycle, so no phrase is open
+            return frequent
+        sent.append(shared(spark, frequent))
         if before:
             sent[before - 1].destroy()
 
