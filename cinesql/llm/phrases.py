@@ -32,7 +32,7 @@ MIN_COUNT = 30
 LONGEST = 4
 SHARDS = 3
 TOP = 2000
-HELD_PHRASES = 500_000
+HELD_PHRASES = 100_000
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b"\t "

@@ -24,7 +24,7 @@ from cinesql.functions.shipping import ship_by_value
 BLOCK_BITS = 10
 OFFSET_BITS = 32
 BITMAP_BITS = 27
-HELD_KEYS = 1 << 22
+HELD_KEYS = 1 << 20
 
 COUNTERS = "block int, offsets binary, counts binary"
 
