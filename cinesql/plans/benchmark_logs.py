@@ -150,10 +150,11 @@ ERROR_CONDITION_PATTERN = r"\[([A-Z][A-Z0-9_]*)(\.[A-Z0-9_]+)?\]"
 def error_condition(output: Column) -> Column:
     """The Spark error condition named in a failed output, else its first error marker, else 'none'.
 
-    An output without a marker is clean, whatever its data values look like.
+    An output has failed if it holds a marker or begins with a condition;
+    otherwise it is clean, whatever its data values look like.
     """
     named = F.regexp_extract(output, ERROR_CONDITION_PATTERN, 1)
-    failed = error_marker(output).isNotNull()
+    failed = error_marker(output).isNotNull() | output.rlike(f"^{ERROR_CONDITION_PATTERN}")
     return F.when(failed & (named != ""), named).when(failed, error_marker(output)).otherwise(F.lit("none"))
 
 
@@ -416,13 +417,14 @@ def stage_timings(spark: SparkSession, root: str) -> DataFrame:
     whole = Window.partitionBy("trace_id")
     previous = F.lag("finished").over(by_stage)
     is_lowest = F.lag("stage").over(by_stage).isNull()
-    start = F.when(is_lowest, F.col("run_started")).otherwise(previous)
+    begun = F.min("run_started").over(whole)
+    start = F.when(is_lowest, begun).otherwise(previous)
     return stages.select(
         "trace_id",
         "stage",
         "stage_name",
         _seconds_between(start, F.col("finished")).alias("seconds"),
-        _seconds_between(F.min("run_started").over(whole), F.max("finished").over(whole)).alias("total_seconds"),
+        _seconds_between(begun, F.max("finished").over(whole)).alias("total_seconds"),
     )
 
 
@@ -609,7 +611,8 @@ WITH s AS (
   WHERE rn = 1),
 w AS (
   SELECT *,
-    CASE WHEN lag(stage) OVER (PARTITION BY trace_id ORDER BY stage) IS NULL THEN run_started
+    CASE WHEN lag(stage) OVER (PARTITION BY trace_id ORDER BY stage) IS NULL
+         THEN min(run_started) OVER (PARTITION BY trace_id)
          ELSE lag(finished) OVER (PARTITION BY trace_id ORDER BY stage) END AS start_at,
     min(run_started) OVER (PARTITION BY trace_id) AS trace_start,
     max(finished) OVER (PARTITION BY trace_id) AS trace_end
@@ -632,6 +635,7 @@ ERROR_CONDITIONS_SQL = f"""
 WITH {_DISTINCT_ATTEMPTS},
 c AS (
   SELECT *, CASE WHEN regexp_extract(output, '{ERROR_CONDITION_PATTERN}', 1) <> ''
+                  AND ({_duck_marker('output')} IS NOT NULL OR regexp_matches(output, '^{ERROR_CONDITION_PATTERN}'))
                  THEN regexp_extract(output, '{ERROR_CONDITION_PATTERN}', 1)
                  ELSE coalesce({_duck_marker('output')}, 'none') END AS condition
   FROM a)
@@ -642,6 +646,7 @@ REPAIR_TRANSITIONS_SQL = f"""
 WITH {_DISTINCT_ATTEMPTS},
 c AS (
   SELECT *, CASE WHEN regexp_extract(output, '{ERROR_CONDITION_PATTERN}', 1) <> ''
+                  AND ({_duck_marker('output')} IS NOT NULL OR regexp_matches(output, '^{ERROR_CONDITION_PATTERN}'))
                  THEN regexp_extract(output, '{ERROR_CONDITION_PATTERN}', 1)
                  ELSE coalesce({_duck_marker('output')}, 'none') END AS condition
   FROM a),
@@ -655,20 +660,3 @@ SELECT first_condition, final_condition, count(*) AS n_cases, count(DISTINCT run
 FROM (SELECT DISTINCT run_id, case_id, first_condition, final_condition FROM r)
 GROUP BY ALL
 """
-
-_DUCK_SHAPE = (
-    "trim(regexp_replace(regexp_replace(regexp_replace(lower(" + _duck_clean("sql") + "), "
-    + "'" + STRING_LITERAL.replace("'", "''") + "', '?', 'g'), "
-    + f"'{NUMBER_LITERAL}', '?', 'g'), '{WHITE_SPACE}+', ' ', 'g'))"
-)
-
-STATEMENT_SHAPES_SQL = f"""
-WITH {_DISTINCT_ATTEMPTS},
-s AS (
-  SELECT run_id, case_id, sql, {_duck_trim(_DUCK_SHAPE)} AS shape,
-         coalesce({_duck_marker('output')} IS NOT NULL, false) AS failed
-  FROM a)
-SELECT case_id, sha256(shape) AS shape_id, shape, count(*) AS n_attempts, count(DISTINCT run_id) AS n_runs,
-       count(*) FILTER (WHERE failed) AS n_failed, min(sql) AS example
-FROM s GROUP BY case_id, shape
-"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
@@ -33,11 +34,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs that keep state across runs (streaming progress, merged tables) put
     it below this folder so that any executor, and a restarted job, can read
-    it. The setting belongs to the cluster; a job never invents one.
+    it. The setting belongs to the cluster; only a local session that has none
+    gets a temporary folder of its own.
     """
     value = spark.conf.get(CHECKPOINT_CONF, None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        value = tempfile.mkdtemp(prefix="cinesql-")
+        spark.conf.set(CHECKPOINT_CONF, value)
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"

@@ -1,7 +1,10 @@
 """Catalog queries on a small made-up catalog, with the expected rows written by hand."""
 
+from datetime import datetime
+
 import pytest
 
+from cinesql.plans import benchmark_logs
 from cinesql.plans import catalog_queries as q
 
 TABLES = {
@@ -56,7 +59,35 @@ def test_years_mean_rating_above(spark, catalog):
     assert [tuple(r) for r in q.years_mean_rating_above(spark, catalog, 5).collect()] == [(2000, 9.0), (1990, 6.0)]
 
 
+def test_best_and_most(spark, catalog):
+    # Repeated credits count for directors and roles; ties go to the smaller id.
+    assert rows(q.top_directors_by_films(spark, catalog, 1)) == [(20, "Dee", "Oak", 2)]
+    assert rows(q.best_mean_rated_director(spark, catalog)) == [(20, "Dee", "Oak", 8.0)]
+    assert [tuple(r) for r in q.top_actors_by_roles(spark, catalog, 2).collect()] == [(10, "Ann", "Ray", 3), (11, "Bob", "Sun", 1)]
+    assert rows(q.actor_in_most_genres(spark, catalog)) == [(10, "Ann", "Ray", 2)]
+    assert [tuple(r) for r in q.films_with_most_directors(spark, catalog, 2).collect()] == [(1, "Ash", 3), (2, "Bay", 1)]
+
+
+def test_genres(spark, catalog):
+    assert [r.genre for r in q.best_mean_rated_genre(spark, catalog).collect()] == ["Comedy"]
+    assert [tuple(r) for r in q.newest_genre_films(spark, catalog, "Comedy", 1980).collect()] == [
+        (3, "Cob", 2000), (4, "Dew", 2000), (1, "Ash", 1990), (1, "Ash", 1990)]
+    assert rows(q.genre_counts_in_year(spark, catalog, 1990)) == [("Action", 1), ("Comedy", 2)]
+
+
 def test_credits_and_counts(spark, catalog):
     assert [r.director_id for r in q.top_directors_by_films(spark, catalog).collect()] == [20, 21]
     assert rows(q.repeated_title_count(spark, catalog)) == [(0,)]
     assert rows(q.unrated_film_count(spark, catalog)) == [(1,)]
+
+
+def test_statement_shapes(spark, tmp_path):
+    # Made-up model outputs: two wordings of one statement, one of which failed.
+    at = datetime(2025, 1, 1)
+    attempts = [(1, "7", 0, "SELECT name FROM movies WHERE id = 12", "cannot resolve name", at),
+                (2, "7", 0, "```sql\nselect  name\nfrom movies where id = 9;\n```", "[]", at),
+                (2, "7", 1, "select 'it''s', 'x'", "[]", at)]
+    spark.createDataFrame(attempts, "run_id long, case_id string, attempt int, sql string, output string, ts timestamp_ntz").write.parquet(
+        f"{tmp_path}/attempts.parquet")
+    got = {r["shape"]: (r.n_attempts, r.n_runs, r.n_failed) for r in benchmark_logs.statement_shapes(spark, str(tmp_path)).collect()}
+    assert got == {"select name from movies where id = ?": (2, 2, 1), "select ?, ?": (1, 1, 0)}
