@@ -311,7 +311,12 @@ def self_correction_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_report(spark: SparkSession, root: str) -> DataFrame:
     """End-of-benchmark summary per run: accuracy, latency and self-correction."""
-    return _metrics(spark, root).select(
+    return report_of(upsert_run_records(spark, root))
+
+
+def report_of(latest: DataFrame) -> DataFrame:
+    """The summary of :func:`benchmark_report` over merged records."""
+    return run_metrics(latest).select(
         "run_id",
         "n_cases",
         "n_success",

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from cinesql.functions.shipping import ship_by_value
 from cinesql.sources.catalog import load_table
+from cinesql.sources.storage import exists
 
 # The per-partition and per-group functions below run in executor Python workers.
 ship_by_value(__name__)
@@ -180,6 +181,46 @@ def register_discovered(spark: SparkSession, tables: DataFrame, local_root: str)
     return names
 
 
+def refreshed_tables(listings: DataFrame, prefix: str = PREFIX) -> DataFrame:
+    """The tables of the local copy once all selected objects are copied, with what was copied.
+
+    Columns are those of :func:`discover_tables`, then ``n_copied`` and
+    ``copied_bytes``, which count files that belong to the table.
+    """
+    copied = objects_to_copy(listings, prefix).select("relative_path", "length", F.lit(True).alias("copied"))
+    kept = listings.where(F.col("listing") == "local").select("relative_path", "length", F.lit(False).alias("copied"))
+    after = copied.unionByName(kept.join(copied, "relative_path", "left_anti")).withColumn("listing", F.lit("local"))
+    found = discover_from_listing(after, prefix)
+    fresh = discover_from_listing(after.where("copied"), prefix).select(
+        "table_name", "kind", "path", F.col("n_files").alias("n_copied"), F.col("total_bytes").alias("copied_bytes"))
+    return found.join(fresh, ["table_name", "kind", "path"], "left").select(
+        "table_name", "kind", "path", "n_files", "total_bytes",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_copied", "copied_bytes")])
+
+
+def refresh_copy(spark: SparkSession, store: str, local: str, prefix: str = PREFIX) -> DataFrame:
+    """Bring the catalog copy under ``local`` up to date with ``store`` and register its tables.
+
+    Copies the objects that the copy lacks or holds at another size, finds the
+    tables, registers each for SQL and returns :func:`refreshed_tables`. After
+    a stop, another call copies only what is still missing.
+    """
+    listings = list_objects(spark, store, "remote")
+    if exists(spark, local):
+        listings = listings.unionByName(list_objects(spark, local, "local"))
+    # The report is small, one row per table, and must tell the state before copying.
+    report = refreshed_tables(listings, prefix)
+    report = spark.createDataFrame(report.collect(), report.schema)
+    copy_objects(objects_to_copy(listings, prefix), store, local).write.format("noop").mode("overwrite").save()
+    register_discovered(spark, report, local)
+    return report
+
+
+def refresh_catalog(spark: SparkSession, root: str, prefix: str = PREFIX) -> DataFrame:
+    """What a refresh of the catalog copy leaves and copies, from the stored listings."""
+    return refreshed_tables(load_table(spark, root, "object_listings"), prefix)
+
+
 # The same results in DuckDB SQL over an ``object_listings`` view.
 SYNC_SILVER_SQL = """
 SELECT r.relative_path, r.length, CASE WHEN l.length IS NULL THEN 'missing' ELSE 'size_changed' END AS reason

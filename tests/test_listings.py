@@ -65,6 +65,28 @@ def test_discover_and_register(spark, tmp_path):
     assert spark.table("people").count() == 3
 
 
+def test_refresh_copies_registers_and_then_copies_nothing(spark, tmp_path):
+    store, local = str(tmp_path / "store"), str(tmp_path / "copy")
+    spark.range(7).coalesce(1).write.parquet(f"{store}/silver/films")
+    spark.range(2).repartition(2).write.parquet(f"{store}/silver/deep/batch=1")
+    report = listings.refresh_copy(spark, store, local).collect()
+    assert {(r.table_name, r.n_files, r.n_copied) for r in report} == {("films", 1, 1), ("deep", 2, 2)}
+    assert all(r.total_bytes == r.copied_bytes for r in report)
+    assert spark.table("films").count() == 7 and spark.table("deep").count() == 2
+    again = listings.refresh_copy(spark, store, local).collect()
+    assert {(r.table_name, r.n_files, r.n_copied, r.copied_bytes) for r in again} == {("films", 1, 0, 0), ("deep", 2, 0, 0)}
+
+
+def test_refreshed_tables(spark):
+    # Made-up listings: an empty remote file replaces a longer local one and is no longer counted.
+    rows = [("remote", "silver/a/1.parquet", 5), ("local", "silver/a/1.parquet", 5), ("remote", "silver/a/2.parquet", 6),
+            ("local", "silver/a/3.parquet", 7), ("remote", "silver/b/1.parquet", 0), ("local", "silver/b/1.parquet", 4),
+            ("remote", "silver/c.parquet", 8), ("remote", "other/d.parquet", 9)]
+    df = spark.createDataFrame(rows, "listing string, relative_path string, length bigint")
+    got = sorted(tuple(r) for r in listings.refreshed_tables(df).collect())
+    assert got == [("a", "directory", "silver/a", 3, 18, 1, 6), ("c", "file", "silver/c.parquet", 1, 8, 1, 8)]
+
+
 def test_zero_length_and_remote_rows_are_ignored_by_discovery(spark):
     t = dt.datetime(2025, 1, 1)
     rows = [
