@@ -148,9 +148,9 @@ def license_scan(
         )
 
     per_doc = docs.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), let(words_of(F.col("text")), scanned).alias("scan")
-    ).select("doc_id", "text_hash", "scan.n_words", "scan.hits")
-    key = ["doc_id", "text_hash", "n_words"]
+        "doc_id", F.monotonically_increasing_id().alias("row"), let(words_of(F.col("text")), scanned).alias("scan")
+    ).select("doc_id", "row", "scan.n_words", "scan.hits")
+    key = ["doc_id", "row", "n_words"]
     joined = (
         per_doc.select(*key, F.explode_outer("hits").alias("hit"))
         .select(*key, "hit.*")
@@ -190,7 +190,7 @@ def license_scan(
         F.coalesce(F.max(F.when(ok, F.least(F.col("coverage"), F.lit(1.0)))), F.lit(0.0)).alias("score"),
         F.array_sort(F.collect_list(F.when(ok, F.struct(
             start.alias("first_word"), (start + F.col("n_template")).alias("end_word"), "label", "coverage")))).alias("spans"),
-    ).drop("text_hash")
+    ).drop("row")
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

@@ -230,8 +230,9 @@ def near_duplicates(
     ``class_id`` is the smallest id of the documents that links connect, and
     ``kept`` holds for that document alone. Texts are linked if they are equal
     or their shingles are similar enough. Null texts count as empty, and
-    empty texts are copies of each other. Ids must be unique and not null.
-    Other columns are ignored.
+    empty texts are copies of each other. Rows that share an id share a class.
+    Rows without an id get the class of an equal text that has one, else null,
+    and are never ``kept``. Other columns are ignored.
     """
     table = written(signed(docs, words), "signatures")
     firsts = table.groupBy("text_hash").agg(F.min("doc_id").alias("first"))
@@ -250,14 +251,23 @@ def near_duplicates(
     return (
         members.join(classes.withColumnRenamed("doc_id", "first"), "first", "left")
         .join(merged, F.col("class_id") == F.col("node"), "left")
-        .select("doc_id", class_id.alias("class_id"), (F.col("doc_id") == class_id).alias("kept"))
+        .select("doc_id", class_id.alias("class_id"), F.coalesce(F.col("doc_id") == class_id, F.lit(False)).alias("kept"))
     )
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class, with all their columns."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` with one row of each class of exact and near copies, with all its columns.
+
+    Rows are told apart by id and text together, so rows without an id, or
+    with the id of another text, are judged by their text like all others. Of
+    rows that are repeated with id and text, one stays.
+    """
+    row = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+    kept = near_duplicates(docs.select(row.alias("doc_id"), "text")).where("kept").groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("_copies")).withColumnRenamed("doc_id", "_row")
+    rows = docs.withColumn("_row", row).join(kept, "_row")
+    once = rows.where("_copies = 1").unionByName(rows.where("_copies > 1").dropDuplicates(["_row"]))
+    return once.select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

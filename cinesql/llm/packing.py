@@ -1,14 +1,16 @@
 """Packing: place tokenised documents into as few fixed-length sequences as possible.
 
-Documents are cut only where they are longer than a sequence. The pieces are
-dealt into groups of bounded size, and each group is packed by bin completion:
-take the largest piece left, list the ways to complete its sequence that no
-other way dominates, try the fullest first, and give up a branch as soon as
-its waste rules out a better packing. Best-fit decreasing gives the first
-solution; most groups end there, because it already meets the lower bound.
-
-Groups are packed independently, so each may leave one sequence part empty:
-fewer than one in a thousand at the default size.
+Documents are cut only where they are longer than a sequence. How pieces are
+packed depends on their lengths alone, and there are at most as many lengths
+as a sequence has tokens. So the pieces are counted per length, the counts are
+packed, and every piece then looks up its place by its number among the pieces
+of its length. A corpus of any size is packed as a whole this way.
+
+The counts are packed by bin completion: take the largest piece left, list
+the ways to complete its sequence that no other way dominates, try the fullest
+first, and give up a branch as soon as its waste rules out a better packing.
+Best-fit decreasing gives the first solution. The search ends when no packing
+can be better, or after a fixed amount of work with the best one found.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -34,10 +37,13 @@ from cinesql.llm.tables import read_table, written
 
 CAPACITY = 4096
 END_ID = 1
-GROUP_PIECES = 2000
+TRIES = 500
+WORK = 300_000
 KNOWN_WORDS = 1_000_000
 VOCABULARY = "word_bpe_49k.json"
 
+Filling = tuple[int, ...]  # the lengths of the pieces of one sequence
+
 # str.split also splits at these separators, which the vocabulary keeps as characters.
 _KEPT_SEPARATORS = re.compile("[\x1c-\x1f]")
 # Words of these characters change case and compose alike in every library.
@@ -86,33 +92,55 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-def best_fit(lengths: list[int], capacity: int = CAPACITY) -> list[list[int]]:
-    """Best-fit decreasing: each piece, longest first, goes where least room is left over."""
-    rooms: list[tuple[int, int]] = []
-    bins: list[list[int]] = []
-    for i in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
-        at = bisect_left(rooms, (lengths[i], -1))
-        if at == len(rooms):
-            bins.append([i])
-            room, b = capacity, len(bins) - 1
-        else:
-            room, b = rooms.pop(at)
-            bins[b].append(i)
-        insort(rooms, (room - lengths[i], b))
-    return bins
-
+def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[Filling, int]]:
+    """Best-fit decreasing: each piece, longest first, goes where least room is left over.
 
-def completions(counts: dict[int, int], lengths: list[int], room: int, width: int = 12) -> list[tuple[int, ...]]:
-    """Up to ``width`` undominated ways to fill ``room``, fullest first.
+    Sequences filled alike are handled together, so the work depends on the
+    number of lengths, not of pieces.
+    """
+    groups: dict[int, list[tuple[Filling, int]]] = {}
+    rooms: list[int] = []  # those that groups have, rising
+
+    def add(room: int, filling: Filling, times: int) -> None:
+        if times:
+            if not groups.get(room):
+                insort(rooms, room)
+            groups.setdefault(room, []).append((filling, times))
+
+    for n in sorted(counts, reverse=True):
+        left = counts[n]
+        while left:
+            at = bisect_left(rooms, n)
+            if at == len(rooms):
+                add(capacity, (), -(-left // (capacity // n)))
+                continue
+            room = rooms[at]
+            filling, times = groups[room].pop()
+            if not groups[room]:
+                del rooms[at]
+            most = room // n
+            full = min(times, left // most)
+            add(room - most * n, filling + (n,) * most, full)
+            left, times = left - full * most, times - full
+            if times and left < most:
+                add(room - left * n, filling + (n,) * left, 1 if left else 0)
+                times, left = times - (left > 0), 0
+            add(room, filling, times)
+    return [group for room in rooms for group in groups[room]]
+
+
+def completions(counts: dict[int, int], lengths: list[int], room: int, work: list[int], tries: int = TRIES) -> list[Filling]:
+    """Undominated ways to fill ``room``, fullest first; all of them, unless that takes more than ``tries`` steps.
 
     ``counts`` says how often each length is left, ``lengths`` has the lengths
-    in rising order. A filling is dominated if a longer piece left out could
-    take the place of one of its pieces and still fit.
+    in rising order, and ``work`` is charged for each step. A filling is
+    dominated if another piece still fits, or if a longer piece left out could
+    take the place of one of its pieces.
     """
-    found: list[tuple[int, tuple[int, ...]]] = []
+    found: list[tuple[int, Filling]] = []
 
-    def dominated(left: int, chosen: tuple[int, ...]) -> bool:
-        for c in set(chosen):
+    def improvable(left: int, chosen: Filling) -> bool:
+        for c in {0, *chosen}:
             at = bisect_right(lengths, c)
             while at < len(lengths) and lengths[at] <= c + left:
                 if counts[lengths[at]] > chosen.count(lengths[at]):
@@ -120,68 +148,79 @@ def completions(counts: dict[int, int], lengths: list[int], room: int, width: in
                 at += 1
         return False
 
-    def extend(most: int, left: int, chosen: tuple[int, ...]) -> None:
-        at, tried = bisect_right(lengths, min(most, left)) - 1, 0
-        while at >= 0 and tried < 3 and len(found) < width:
-            n = lengths[at]
-            if counts[n] > chosen.count(n):
-                tried += 1
-                extend(n, left - n, (*chosen, n))
+    stack: list[tuple[int, int, Filling]] = [(len(lengths) - 1, room, ())]
+    while stack and tries:
+        at, left, chosen = stack.pop()
+        at = min(at, bisect_right(lengths, left) - 1)
+        while at >= 0 and counts[lengths[at]] <= chosen.count(lengths[at]):
             at -= 1
-        if not tried and not dominated(left, chosen):
-            found.append((left, chosen))
-
-    extend(room, room, ())
-    return [chosen for _, chosen in sorted(found)] or [()]
+        tries, work[0] = tries - 1, work[0] - 1
+        if at < 0:
+            if not improvable(left, chosen):
+                found.append((left, chosen))
+        else:
+            stack.append((at - 1, left, chosen))
+            stack.append((at, left - lengths[at], (*chosen, lengths[at])))
+    return [chosen for _, chosen in sorted(found)]
+
+
+def complete_bins(counts: dict[int, int], bins: int, capacity: int, work: list[int]) -> list[tuple[Filling, int]] | None:
+    """A packing into ``bins`` sequences, or None if there is none or ``work`` runs out."""
+    counts, lengths = dict(counts), sorted(counts)
+    allowed = bins * capacity - sum(n * times for n, times in counts.items())
+    path: list[tuple[Filling, int]] = []
+
+    def take(filling: Filling, times: int) -> int:
+        for n in filling:
+            counts[n] -= times
+        return times * (capacity - sum(filling))
+
+    def choices(top: int, allowed: int) -> Iterator[tuple[Filling, int]]:
+        counts[top] -= 1
+        ways = completions(counts, lengths, capacity - top, work)
+        counts[top] += 1
+        for way in ways:
+            filling = (top, *way)
+            waste = capacity - sum(filling)
+            most = min(counts[n] // times for n, times in Counter(filling).items())
+            most = min(most, allowed // waste) if waste else most
+            yield from ((filling, times) for times in sorted({most, min(most, 1)} - {0}, reverse=True))
+
+    levels: list[Iterator[tuple[Filling, int]]] = []
+    while work[0] > 0:
+        if len(levels) == len(path):
+            top = next((n for n in reversed(lengths) if counts[n]), None)
+            if top is None:
+                return path
+            levels.append(choices(top, allowed))
+        chosen = next(levels[-1], None)
+        work[0] -= 1
+        if chosen:
+            allowed -= take(*chosen)
+            path.append(chosen)
+        else:
+            levels.pop()
+            if not path:
+                return None
+            filling, times = path.pop()
+            allowed -= take(filling, -times)
+    return None
 
 
-def pack(lengths: list[int], capacity: int = CAPACITY, steps: int = 2000) -> list[list[int]]:
-    """Bins of piece numbers, none over ``capacity``, as few as found.
+def pack(counts: dict[int, int], capacity: int = CAPACITY, work: int = WORK) -> list[tuple[Filling, int]]:
+    """Fillings and how many sequences get each, as few in all as found.
 
-    ``steps`` bounds how many completed bins the search may try beyond the
-    best-fit solution; the result is a whole packing in any case.
+    ``counts`` has the number of pieces of each length. ``work`` bounds the
+    steps of the search beyond best fit; the result is whole in any case.
     """
-    best = best_fit(lengths, capacity)
-    total = sum(lengths)
-    least = -(-total // capacity)
-    if len(best) <= least:
-        return best
-    counts = Counter(lengths)
-    rising = sorted(counts)
-    allowed = (len(best) - 1) * capacity - total  # waste of a packing with one bin less
-    path: list[tuple[int, ...]] = []
-    choices: list[list[tuple[int, ...]]] = []
-    waste, left = 0, len(lengths)
-    while steps and left:
-        steps -= 1
-        if len(choices) == len(path):
-            top = next(n for n in reversed(rising) if counts[n])
-            counts[top] -= 1
-            options = completions(counts, rising, capacity - top)
-            counts[top] += 1
-            choices.append([(top, *o) for o in reversed(options)])
-        while choices and (not choices[-1] or waste + capacity - sum(choices[-1][-1]) > allowed):
-            choices.pop()  # every other way here wastes at least as much
-            if not path:
-                return best
-            for n in path[-1]:
-                counts[n] += 1
-            left += len(path[-1])
-            waste -= capacity - sum(path.pop())
-        if not choices:
-            return best
-        chosen = choices[-1].pop()
-        path.append(chosen)
-        waste += capacity - sum(chosen)
-        left -= len(chosen)
-        for n in chosen:
-            counts[n] -= 1
-    if left:
-        return best
-    by_length: dict[int, list[int]] = {}
-    for i, n in enumerate(lengths):
-        by_length.setdefault(n, []).append(i)
-    return [[by_length[n].pop() for n in chosen] for chosen in path]
+    best, left = best_fit(counts, capacity), [work]
+    least = -(-sum(n * times for n, times in counts.items()) // capacity)
+    while (bins := sum(times for _, times in best)) > least:
+        better = complete_bins(counts, bins - 1, capacity, left)
+        if better is None:
+            break
+        best = better
+    return best
 
 
 def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
@@ -205,27 +244,59 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> Da
     return docs.select("doc_id", "text").mapInPandas(run, schema)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
+def numbered(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ``part`` and ``nth``, a number among the pieces of the same length in that part."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, met = TaskContext.get().partitionId(), Counter()
+        for batch in batches:
+            nth = batch.groupby("length").cumcount() + batch["length"].map(met).fillna(0).astype(np.int64)
+            met.update(batch["length"].tolist())
+            yield batch.assign(part=part, nth=nth)
+
+    return pieces.mapInPandas(run, pieces.select("*").schema.add("part", "long").add("nth", "long"))
+
+
+def places(packing: list[tuple[Filling, int]]) -> dict[str, np.ndarray]:
+    """Runs of pieces of one length that lie at the same offset of consecutive sequences, sorted.
+
+    ``length`` and ``first``, the number of the run's first piece among those
+    of its length, lead to ``sequence``, where that piece lies, and ``offset``.
+    """
+    met, sequence, runs = Counter(), 0, []
+    for filling, times in packing:
+        offset = 0
+        for n in filling:
+            runs.append((n, met[n], sequence, offset))
+            met[n] += times
+            offset += n
+        sequence += times
+    return dict(zip(("length", "first", "sequence", "offset"), np.array(sorted(runs), np.int64).reshape(-1, 4).T))
+
+
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces(doc_id, piece, length, ...)`` with ``sequence_id`` and ``offset``.
 
-    ``pieces`` is counted first, so it should be a written table.
+    The driver sees one number per length, and tasks get a table whose size
+    depends on ``capacity`` alone.
     """
-    groups = max(1, round(pieces.count() / group_pieces))
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
+    table = written(numbered(pieces), "pieces")
+    counts = table.groupBy("part", "length").agg(F.count(F.lit(1)).alias("n"))
+    totals = {r["length"]: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    runs = table.sparkSession.sparkContext.broadcast(places(pack(totals, capacity)))
+    before = F.sum("n").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = counts.select("part", "length", F.coalesce(before, F.lit(0)).alias("before"))
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "doc_id", "piece"], ascending=False, ignore_index=True)
-        lengths = group["length"].tolist()
-        sequence, offset = np.zeros(len(group), np.int64), np.zeros(len(group), np.int64)
-        for number, members in enumerate(pack(lengths, capacity)):
-            at = 0
-            for i in members:
-                sequence[i], offset[i] = number, at
-                at += lengths[i]
-        return group.assign(sequence_id=group["group"] * 2**32 + sequence, offset=offset).drop(columns="group")
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        length, first, sequence, offset = (runs.value[c] for c in ("length", "first", "sequence", "offset"))
+        keys = (length << 48) + first  # fewer than 2**48 pieces have the same length
+        for batch in batches:
+            number = (batch["nth"] + batch["before"]).to_numpy()
+            at = np.searchsorted(keys, (batch["length"].to_numpy() << 48) + number, side="right") - 1
+            yield batch.drop(columns=["part", "nth", "before"]).assign(
+                sequence_id=sequence[at] + number - first[at], offset=offset[at])
 
-    schema = pieces.select("*").schema.add("sequence_id", "long").add("offset", "long")
-    return dealt.groupBy("group").applyInPandas(run, schema)
+    rows = table.join(starts, ["part", "length"]).select(*table.columns, "before")
+    return rows.mapInPandas(run, pieces.select("*").schema.add("sequence_id", "long").add("offset", "long"))
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
@@ -234,7 +305,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -
     ``vocabulary`` is the path of a tokenizers file that every executor can
     read. Other columns are ignored.
     """
-    return pack_pieces(written(cut_pieces(docs, vocabulary, capacity), "pieces"), capacity)
+    return pack_pieces(cut_pieces(docs, vocabulary, capacity), capacity)
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -23,7 +23,6 @@ BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 BUCKETS = 1 << 14
-TRUSTED_SAMPLE = 20_000
 MIN_RATIO = -0.07
 
 
@@ -109,11 +108,10 @@ def log_ratios(trusted: DataFrame, corpus: DataFrame, buckets: int = BUCKETS) ->
     return out
 
 
-def trusted_texts(docs: DataFrame, labels: DataFrame, limit: int = TRUSTED_SAMPLE) -> DataFrame:
-    """Texts of up to ``limit`` documents labelled as good, picked by a hash of their id."""
-    good = labels.where(F.col("quality") == 1).select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
-    picked = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)  # at most 160 kB of ids
-    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id", "left_semi").select("text")
+def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts of all documents labelled as good."""
+    good = labels.where(F.col("quality") == 1).select("doc_id")
+    return docs.select("doc_id", "text").join(good, "doc_id", "left_semi").select("text")
 
 
 def ratio_array(ratios: list[float]) -> Column:

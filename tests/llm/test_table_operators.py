@@ -179,3 +179,15 @@ def test_templates_of_a_host_are_never_gathered_in_one_row(spark):
     rejected = url_filter.rejected_templates(pages)
     assert [tuple(r) for r in rejected.collect()] == [("h", ["a", "*"])]
     assert "collect_" not in rejected._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_one_row_of_each_class_stays(spark):
+    text = " ".join(f"w{i}" for i in range(200))
+    rows = [(None, text), (None, f"{text} more"), (1, text), (2, "other"), (2, "other"), (2, "same id, other text"), (None, "alone"), (None, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, 0, 1) for i, t in rows], "doc_id long, text string, kept int, class_id int")
+    got = near_text.drop_near_duplicates(docs)
+    assert got.columns == docs.columns
+    texts = sorted((r.text or "")[:9] for r in got.collect())
+    assert texts == ["", "alone", "other", "same id, ", text[:9]]
+    classes = [(r.doc_id, r.class_id, r.kept) for r in near_text.near_duplicates(docs).collect()]
+    assert len(classes) == len(rows) and all(not kept for i, _, kept in classes if i is None)

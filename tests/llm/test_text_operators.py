@@ -4,7 +4,9 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -145,14 +147,56 @@ def test_packing_keeps_every_token(spark, odd_docs):
         assert at <= 64
 
 
-def test_bin_completion_beats_best_fit():
-    pick, ours, plain = random.Random(1), 0, 0
-    for _ in range(100):
-        lengths = [pick.randint(20, 60) for _ in range(30)]
-        bins = packing.pack(lengths, 100)
-        assert sorted(i for b in bins for i in b) == list(range(30)) and max(sum(lengths[i] for i in b) for b in bins) <= 100
-        ours, plain = ours + len(bins), plain + len(packing.best_fit(lengths, 100))
-    assert ours < plain
+def fewest_bins(lengths: list[int], capacity: int) -> int:
+    """The smallest number of bins, by trying every bin for every piece."""
+    best = len(lengths)
+
+    def place(i: int, rooms: tuple[int, ...]) -> None:
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(lengths):
+            best = len(rooms)
+            return
+        for room in set(rooms):
+            if lengths[i] <= room:
+                rest = list(rooms)
+                rest.remove(room)
+                place(i + 1, (*rest, room - lengths[i]))
+        place(i + 1, (*rooms, capacity - lengths[i]))
+
+    place(0, ())
+    return best
+
+
+def bins_of(packing_found: list, lengths: list[int], capacity: int) -> int:
+    """How many bins a packing has, once it is found to be whole."""
+    held = Counter()
+    for filling, times in packing_found:
+        assert sum(filling) <= capacity and times > 0
+        held.update({n: k * times for n, k in Counter(filling).items()})
+    assert held == Counter(lengths)
+    return sum(times for _, times in packing_found)
+
+
+def test_fewest_sequences_on_small_inputs():
+    pick, better = random.Random(1), 0
+    for _ in range(300):
+        lengths = [pick.randint(2, 13) for _ in range(pick.randint(0, 11))]
+        ours = bins_of(packing.pack(Counter(lengths), 20), lengths, 20)
+        assert ours == fewest_bins(lengths, 20)
+        better += ours < bins_of(packing.best_fit(Counter(lengths), 20), lengths, 20)
+    assert better
+
+
+def test_packing_many_pieces_ends_at_the_lower_bound():
+    pick = random.Random(2)
+    lengths = [min(4096, int(pick.lognormvariate(6, 1.2)) + 1) for _ in range(200_000)]
+    started = time.monotonic()
+    assert bins_of(packing.pack(Counter(lengths)), lengths, 4096) == -(-sum(lengths) // 4096)
+    hard = [pick.randint(1300, 1500) for _ in range(2000)]  # no three of most of them fill a sequence
+    assert bins_of(packing.pack(Counter(hard)), hard, 4096) >= -(-sum(hard) // 4096)
+    assert time.monotonic() - started < 60
 
 
 def test_ranking_holds_on_unseen_documents(spark, sf001):
@@ -176,3 +220,27 @@ def test_round_trip_digests(spark):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
     for row in chunked_bpe.document_round_trip(spark, root).collect():
         assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
+
+
+def test_license_scan_returns_every_row(spark):
+    rows = [(None, "the MIT license"), (None, "the MIT license"), (1, "none"), (1, "none"), (2, None)]
+    got = license_scan.license_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.labels) for r in got) == {(None, "mit"): 2, (1, ""): 2, (2, ""): 1}
+
+
+def test_wording_ratio_equals_counts_by_hand(spark):
+    # Made-up texts of which the first two are trusted.
+    texts = ["good clear words here", "good words", "bad junk junk words", "junk"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 1), (2, 0), (None, 1)], "doc_id long, quality int")
+    got = {r.doc_id: r.ratio for r in quality_rules.quality_rules(docs, labels).collect()}
+
+    def grams(text: str) -> list:
+        words = text.split()
+        return words + list(zip(words, words[1:]))
+
+    every, trusted = Counter(g for t in texts for g in grams(t)), Counter(g for t in texts[:2] for g in grams(t))
+    half = 0.5 * quality_rules.BUCKETS
+    for i, text in enumerate(texts):
+        logs = [np.log((trusted[g] + 0.5) / (trusted.total() + half) * (every.total() + half) / (every[g] + 0.5)) for g in grams(text)]
+        assert got[i] == pytest.approx(np.mean(logs))
