@@ -24,6 +24,7 @@ SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 BUCKETS = 1 << 14
 MIN_RATIO = -0.07
+PRIOR = 8.0
 
 
 def blank_split(text: Column) -> Column:
@@ -86,7 +87,9 @@ def log_ratios(trusted: DataFrame, corpus: DataFrame, buckets: int = BUCKETS) ->
     """Per bucket the log of its smoothed share among trusted texts over that in the corpus.
 
     Both tables hold ``text``. The driver receives ``buckets`` numbers,
-    however large the corpus is. Half a count is added to each bucket.
+    however large the corpus is. Each bucket gets PRIOR counts more among the
+    trusted texts, and as many times more in the corpus as that is larger, so
+    rare wording and small corpora give ratios near 0.
     """
     def shares(counts: DataFrame, name: str) -> DataFrame:
         return counts.select("bucket", F.col("n").alias(name))
@@ -102,9 +105,9 @@ def log_ratios(trusted: DataFrame, corpus: DataFrame, buckets: int = BUCKETS) ->
     if not n_trusted or not n_corpus:
         return [0.0] * buckets
     out = [0.0] * buckets
+    times = n_corpus / n_trusted
     for r in rows:
-        share = (r.trusted + 0.5) / (n_trusted + 0.5 * buckets)
-        out[r.bucket] = math.log(share * (n_corpus + 0.5 * buckets) / (r.corpus + 0.5))
+        out[r.bucket] = math.log((r.trusted + PRIOR) * times / (r.corpus + PRIOR * times))
     return out
 
 

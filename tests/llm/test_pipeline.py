@@ -7,7 +7,8 @@ import corpus_pipeline
 
 def test_good_documents_stay_once(spark, tmp_path):
     rng = random.Random(9)
-    good, bad = [f"good{i}" for i in range(60)], [f"junk{i}" for i in range(60)]
+    # Few words, so that four copies of one text change little in the corpus counts.
+    good, bad = [f"good{i}" for i in range(12)], [f"JUNK{i}!!" for i in range(12)]
 
     def text(words: list[str]) -> str:
         return " ".join(rng.choices(words, k=80)) + "."
@@ -21,4 +22,4 @@ def test_good_documents_stay_once(spark, tmp_path):
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     kept = [r.doc_id for r in rows if r.piece == 0]
     assert len([i for i in kept if i in (None, 1, 501)]) == 1 and 500 not in kept
-    assert len(kept) > 40 and not [i for i in kept if i is not None and i % 2 == 0]
+    assert len(kept) > 90 and not [i for i in kept if i is not None and i % 2 == 0]

@@ -240,7 +240,7 @@ def test_wording_ratio_equals_counts_by_hand(spark):
         return words + list(zip(words, words[1:]))
 
     every, trusted = Counter(g for t in texts for g in grams(t)), Counter(g for t in texts[:2] for g in grams(t))
-    half = 0.5 * quality_rules.BUCKETS
+    prior, times = quality_rules.PRIOR, every.total() / trusted.total()
     for i, text in enumerate(texts):
-        logs = [np.log((trusted[g] + 0.5) / (trusted.total() + half) * (every.total() + half) / (every[g] + 0.5)) for g in grams(text)]
+        logs = [np.log((trusted[g] + prior) / (every[g] / times + prior)) for g in grams(text)]
         assert got[i] == pytest.approx(np.mean(logs))
