@@ -402,11 +402,18 @@ def case_difficulty(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _seconds_between(start: Column, end: Column) -> Column:
+def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end`` at microsecond precision; null if either is null."""
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(1_000_000.0)
 
 
+def latest_stages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per trace and stage of the question service: the one logged last."""
+    return load_table(spark, root, "stage_events").groupBy("trace_id", "stage").agg(
+        F.max(F.struct("logged_at", "stage_name", "run_started", "finished")).alias("e")
+    ).select("trace_id", "stage", "e.stage_name", "e.run_started", "e.finished")
+
+
 def stage_timings(spark: SparkSession, root: str) -> DataFrame:
     """How long each stage of each question run took, plus the run's total.
 
@@ -414,10 +421,7 @@ def stage_timings(spark: SparkSession, root: str) -> DataFrame:
     a trace then has at most one row per stage, so the window over a trace is
     small whatever the input's skew.
     """
-    events = load_table(spark, root, "stage_events")
-    stages = events.groupBy("trace_id", "stage").agg(
-        F.max(F.struct("logged_at", "stage_name", "run_started", "finished")).alias("e")
-    ).select("trace_id", "stage", "e.stage_name", "e.run_started", "e.finished")
+    stages = latest_stages(spark, root)
     by_stage = Window.partitionBy("trace_id").orderBy("stage")
     whole = Window.partitionBy("trace_id")
     previous = F.lag("finished").over(by_stage)
@@ -428,8 +432,8 @@ def stage_timings(spark: SparkSession, root: str) -> DataFrame:
         "trace_id",
         "stage",
         "stage_name",
-        _seconds_between(start, F.col("finished")).alias("seconds"),
-        _seconds_between(begun, F.max("finished").over(whole)).alias("total_seconds"),
+        seconds_between(start, F.col("finished")).alias("seconds"),
+        seconds_between(begun, F.max("finished").over(whole)).alias("total_seconds"),
     )
 
 
