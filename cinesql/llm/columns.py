@@ -18,6 +18,31 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+RUN = 256
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], zero: int = 0) -> Column:
+    """Each entry of an array of whole numbers combined with all before it, such as running totals.
+
+    Results gather in short arrays first: appending to an array copies it, so
+    one that grew with the text would take time with its square.
+    """
+    none = F.array().cast("array<int>")
+
+    def entry(acc: Column, value: Column) -> Column:
+        return let(combine(acc["last"], value), lambda v: F.struct(
+            v.alias("last"), F.concat(acc["done"], F.array(v)).alias("done")))
+
+    def part(acc: Column, i: Column) -> Column:
+        start = F.struct(acc["last"].alias("last"), none.alias("done"))
+        return let(F.aggregate(F.slice(values, i * RUN + 1, F.lit(RUN)), start, entry), lambda p: F.struct(
+            p["last"].alias("last"), F.concat(acc["done"], F.array(p["done"])).alias("done")))
+
+    zeroth = F.struct(F.lit(zero).alias("last"), F.array().cast("array<array<int>>").alias("done"))
+    parts = F.sequence(F.lit(0), F.floor(F.size(values) / RUN).cast("int"))
+    return F.aggregate(parts, zeroth, part, lambda acc: F.flatten(acc["done"]))
+
+
 def word_hashes(words: Column) -> Column:
     """A 64-bit hash of each word."""
     return F.transform(words, lambda w: F.xxhash64(w))

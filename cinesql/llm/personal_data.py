@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesql.llm.columns import let
+from cinesql.llm.columns import let, running
 from cinesql.llm.tables import read_table
 
 CONTEXT_CHARS = 40
@@ -139,15 +139,10 @@ def _accepted(kind: Kind, value: Column, around: Column) -> Column:
 def spans_of(text: Column, kind: Kind) -> Column:
     """``array<struct<kind, start, end, score>>`` of one kind in text order; code points, end exclusive."""
     def placed(matches: Column, pieces: Column) -> Column:
-        def step(acc: Column, i: Column) -> Column:
-            start = acc["at"] + F.length(F.get(pieces, i))
-            end = start + F.length(F.get(matches, i))
-            one = F.struct(start.alias("start"), end.alias("end"), F.get(matches, i).alias("value"),
-                           _around(pieces, i).alias("around"))
-            return F.struct(end.alias("at"), F.concat(acc["found"], F.array(one)).alias("found"))
-
-        zero = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("found"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), zero, step, lambda acc: acc["found"])
+        lengths = F.transform(matches, lambda m, i: F.length(F.get(pieces, i)) + F.length(m))
+        return let(let(lengths, lambda n: running(n, lambda a, b: a + b)), lambda ends: F.transform(matches, lambda m, i: F.struct(
+            (F.get(ends, i) - F.length(m)).alias("start"), F.get(ends, i).alias("end"), m.alias("value"),
+            _around(pieces, i).alias("around"))))
 
     found = _matches(text, kind, placed, F.array().cast(_FOUND))
     scored = F.transform(found, lambda x: F.struct(
@@ -156,6 +151,25 @@ def spans_of(text: Column, kind: Kind) -> Column:
     return F.filter(scored, lambda x: x["score"].isNotNull())
 
 
+def _outside(spans: Column, base: Column) -> Column:
+    """Those of ``spans`` that don't lie inside one of ``base``, in their order.
+
+    All are sorted by start; a span lies inside a base one if those that start
+    no later reach its end.
+    """
+    def marked(of: Column, later: int) -> Column:
+        return F.transform(of, lambda x, i: F.struct(
+            x["start"].alias("start"), F.lit(later).alias("later"), i.alias("i"), x["end"].alias("end")))
+
+    def kept(every: Column) -> Column:
+        ends = F.transform(every, lambda x: F.when(x["later"] == 0, x["end"]).otherwise(0))
+        return let(let(ends, lambda e: running(e, F.greatest)), lambda reach: F.filter(
+            every, lambda x, i: (x["later"] == 1) & (F.get(reach, i) < x["end"])))
+
+    places = F.sort_array(F.transform(let(F.sort_array(F.concat(marked(base, 0), marked(spans, 1))), kept), lambda x: x["i"]))
+    return F.when((F.size(spans) == 0) | (F.size(base) == 0), spans).otherwise(F.transform(places, lambda i: F.get(spans, i)))
+
+
 def find_personal_data(
     docs: DataFrame, base: tuple[Kind, ...] = BASE_KINDS, more: tuple[Kind, ...] = MORE_KINDS
 ) -> DataFrame:
@@ -169,8 +183,7 @@ def find_personal_data(
         "doc_id",
         F.concat(*[spans_of(text, k) for k in base]).alias("base_spans"),
         F.concat(*[spans_of(text, k) for k in more]).alias("more_spans"),
-    ).withColumn("more_spans", F.filter("more_spans", lambda m: ~F.exists(
-        "base_spans", lambda b: (b["start"] <= m["start"]) & (b["end"] >= m["end"]))))
+    ).withColumn("more_spans", _outside(F.col("more_spans"), F.col("base_spans")))
 
 
 def masked(text: Column, kinds: tuple[Kind, ...] = BASE_KINDS + MORE_KINDS) -> Column:

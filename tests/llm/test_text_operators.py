@@ -1,6 +1,7 @@
 """Corpus operators against plain Python on small made-up texts."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cinesql.llm import chunked_bpe, license_scan, packing, personal_data, quality_ranking, quality_rules
+from cinesql.llm.columns import running
 
 ODD_TEXTS = [
     None, "", " ", "\n\n", "a", "x" * 50_000, "1" * 20_000, "word " * 5_000, "\U0001F680 é ß \x1c\x1d <|endoftext|>",
@@ -108,6 +110,25 @@ def test_personal_data_spans_and_masks(spark):
     assert masked[0].text is None and masked[11].text == "<email><email> <card> <phone_number> 10.0.0.256 <ip>"
 
 
+def test_many_spans_in_one_text(spark):
+    # Made-up addresses and numbers; the number of spans passes several of the short arrays that totals gather in.
+    text = "".join(f"user{i}@mail.example é +1 (555) 010-{i:04d} 378282246310005 card, " for i in range(1_500))
+    docs = spark.createDataFrame([(1, text), (2, "+1 (555) 010-0001 378282246310005 card"), (3, None)], "doc_id long, text string")
+    got = by_id(personal_data.find_personal_data(docs).withColumn("s", personal_data.span_list(F.col("base_spans"))))
+    assert all(got[r.doc_id].s == _personal(r.text) for r in docs.collect())
+    for row in got.values():
+        every = {(s.start, s.end) for s in row.base_spans}
+        assert not any(b <= s.start and e >= s.end for s in row.more_spans for b, e in list(every)[:200])
+    assert [s.kind for s in got[1].more_spans].count("short_card") == 1_500 * [s.kind for s in got[2].more_spans].count("short_card")
+
+
+def test_running_totals(spark):
+    rows = spark.range(0, 1_100, 51).select("id", F.expr("transform(sequence(0, cast(id as int)), x -> x % 7)").alias("v"))
+    rows = rows.withColumn("v", F.slice("v", F.lit(2), F.col("id").cast("int")))
+    for r in rows.select("v", running(F.col("v"), lambda a, b: a + b).alias("sums"), running(F.col("v"), F.greatest).alias("tops")).collect():
+        assert r.sums == list(itertools.accumulate(r.v)) and r.tops == list(itertools.accumulate(r.v, max))
+
+
 def test_checksums_and_context(spark):
     texts = ["pay DE89 3704 0044 0532 0130 00 now", "pay DE88 3704 0044 0532 0130 00 now",  # made-up account numbers
              "my amex card 378282246310005", "item 378282246310005"]
