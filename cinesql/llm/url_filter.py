@@ -1,16 +1,15 @@
 """URL filter: host and path rules, and a tree of path templates for the rest.
 
 Paths are generalised per host: segments that look like identifiers become
-wildcards, and so do the rare sections of a site most of whose pages lie in
-rare sections. Pages that a rule decides are the labelled examples. Sibling
-branches with the same shape below them and a similar share of blocked
-examples are merged, so that small branches are judged together, and a merged
-template is rejected when its smoothed share of blocked examples is high.
-Branches without examples are never merged with others, so nothing is held
-against them. A page that no rule decides is blocked if its template is
-rejected, else allowed.
-
-Only the table of templates is joined back, and only its rejected rows.
+wildcards, and the segments left are the branches of a tree. Pages that a rule
+decides are the labelled examples. Sibling branches with a similar share of
+blocked examples are merged and judged together; a merged branch is rejected
+when its smoothed share is high. A page that no rule decides gets the verdict
+of the deepest branch on its path that holds examples. Where there is none it
+is allowed, so nothing is held against sections without examples.
+
+Only counts per template are aggregated, and only rejected templates are
+joined back to the pages.
 """
 
 from __future__ import annotations
@@ -65,42 +64,38 @@ def _template(path: Column) -> Column:
     return F.concat(shaped, F.when(F.size(parts) > DEPTH + 1, F.array(F.lit("**"))).otherwise(F.array().cast("array<string>")))
 
 
-def rejected_templates(
-    pages: DataFrame, rare: int = 5, weight: float = 5.0, min_purity: float = 0.8
-) -> DataFrame:
-    """``(host, template)`` of the branches to reject, from ``pages(host, template, blocked)``.
+def _branches(templates: DataFrame) -> DataFrame:
+    """``templates`` repeated for each ``branch`` on their path, from the first segment on."""
+    depths = F.when(F.size("template") > 0, F.sequence(F.lit(1), F.size("template")))
+    return templates.select("*", F.explode(F.transform(depths, lambda n: F.slice("template", F.lit(1), n))).alias("branch"))
 
-    ``blocked`` is 1 or 0 for labelled pages and null for others.
-    A section of a site with fewer than ``rare`` pages is rare; if most pages
-    of the site lie in such sections, they are judged as one. ``weight`` is the number of imagined examples,
-    half of them blocked, that smooth a share; a template is rejected from
-    ``min_purity`` on.
-    """
-    first = F.coalesce(F.get("template", F.lit(0)), F.lit("/"))  # no segment holds a slash
-    counts = pages.groupBy("host", "template").agg(
-        F.count(F.lit(1)).alias("pages"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"))
-    sections = counts.groupBy("host", first.alias("first")).agg(F.sum("pages").alias("size"))
-    roots = sections.groupBy("host").agg(
-        (2 * F.sum(F.when(F.col("size") < rare, F.col("size")).otherwise(0)) > F.sum("size")).alias("variable"))
-    below = F.array_join(F.slice("template", 2, DEPTH + 1), "/")
 
+def rejected_templates(pages: DataFrame, weight: float = 5.0, min_purity: float = 0.8) -> DataFrame:
+    """``(host, template)`` of the pages to reject, from ``pages(host, template, blocked)``.
+
+    ``blocked`` is 1 or 0 for labelled pages and null for others. ``weight``
+    is the number of imagined examples, half of them blocked, that smooth a
+    share; a branch is rejected from ``min_purity`` on.
+    """
     def purity(blocked: Column, labelled: Column) -> Column:
         return (blocked + weight / 2) / (labelled + weight)
 
-    placed = (
-        counts.where("labelled > 0").withColumn("first", first).join(sections, ["host", "first"]).join(roots, "host")
-        .withColumn("branch", F.when(F.col("variable") & (F.col("size") < rare), "*").otherwise(F.col("first")))
-        .withColumn("below", below)
-    )
-    # Siblings are alike if the same follows them and their shares lie in the same fifth.
+    templates = pages.groupBy("host", "template").agg(F.count("blocked").alias("labelled"), F.sum("blocked").alias("blocked"))
+    # Siblings are alike if their shares lie in the same fifth.
+    siblings = ["host", "parent", "alike"]
     branches = (
-        placed.groupBy("host", "branch", "below").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+        _branches(templates.where("labelled > 0")).groupBy("host", "branch")
+        .agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+        .withColumn("parent", F.slice("branch", F.lit(1), F.size("branch") - 1))
         .withColumn("alike", F.floor(5 * purity(F.col("blocked"), F.col("labelled"))))
     )
-    bad = branches.groupBy("host", "below", "alike").agg(purity(F.sum("blocked"), F.sum("labelled")).alias("purity")).where(
-        F.col("purity") >= min_purity)
-    rejected = branches.join(bad, ["host", "below", "alike"], "left_semi").select("host", "branch", "below")
-    return placed.join(rejected, ["host", "branch", "below"], "left_semi").select("host", "template")
+    merged = branches.groupBy(*siblings).agg((purity(F.sum("blocked"), F.sum("labelled")) >= min_purity).alias("rejected"))
+    verdicts = branches.join(merged, siblings).select("host", "branch", "rejected")
+    deepest = F.max(F.struct(F.size("branch").alias("depth"), "rejected"))
+    return (
+        _branches(templates.select("host", "template")).join(verdicts, ["host", "branch"])
+        .groupBy("host", "template").agg(deepest.alias("deepest")).where("deepest.rejected").select("host", "template")
+    )
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:

@@ -191,3 +191,14 @@ def test_one_row_of_each_class_stays(spark):
     assert texts == ["", "alone", "other", "same id, ", text[:9]]
     classes = [(r.doc_id, r.class_id, r.kept) for r in near_text.near_duplicates(docs).collect()]
     assert len(classes) == len(rows) and all(not kept for i, _, kept in classes if i is None)
+
+
+def test_pages_without_a_rule_follow_their_branch(spark):
+    rules = (("block", "x.net/shop/ads/"), ("allow", "x.net/shop/help/"))
+    urls = {f"http://x.net/shop/ads/{i}": "block" for i in range(30)} | {f"http://x.net/shop/help/{i}": "allow" for i in range(30)}
+    urls |= {"http://x.net/shop/ads": "block", "http://x.net/shop/ads?page=2": "block", "http://x.net/shop/help": "allow",
+             "http://x.net/shop/news": "allow", "http://x.net/blog/ads": "allow", "http://x.net": "allow", "http://y.net/shop/ads": "allow"}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules).collect()}
+    assert [got[i][1] for i in range(len(urls))] == list(urls.values())
+    assert got[60][0] is None
