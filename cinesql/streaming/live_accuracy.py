@@ -41,6 +41,8 @@ from cinesql.sources.storage import committed_versions, latest_version_path, new
 # The per-partition and per-group functions below run in executor Python workers.
 ship_by_value(__name__)
 
+FILES_PER_BATCH = 1_000
+
 _ORDER = ["recorded_at", "is_success", "is_correct"]
 
 _SLIM = T.StructType(
@@ -83,10 +85,11 @@ def _latest_in_each_batch(batches):
 
 
 def _newest(pdf: pd.DataFrame) -> tuple:
-    top = pdf.sort_values(_ORDER, ascending=False, na_position="last", kind="stable").iloc[0]
-    stamp = top["recorded_at"]
+    if len(pdf) > 1:  # most cases bring one record, and there are many cases
+        pdf = pdf.sort_values(_ORDER, ascending=False, na_position="last", kind="stable")
+    stamp, success, correct = (pdf[name].iloc[0] for name in _ORDER)
     micros = None if pd.isna(stamp) else pd.Timestamp(stamp).value // 1000
-    return (micros, bool(top["is_success"]), bool(top["is_correct"]))
+    return (micros, bool(success), bool(correct))
 
 
 def _key(record: tuple | None) -> tuple:
@@ -149,11 +152,15 @@ def start_live_accuracy(
     records_path: str,
     output_table: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
     processing_time: str = "30 seconds",
 ) -> StreamingQuery:
-    """Start the stream; results go to ``output_table`` as committed versions."""
+    """Start the stream; results go to ``output_table`` as committed versions.
+
+    Each micro-batch runs a task for every partition of the state, however few
+    its records are, so it takes many files at once.
+    """
     schema = spark.read.parquet(records_path).schema
     source = (
         spark.readStream.schema(schema)

@@ -84,6 +84,20 @@ def test_late_older_records_do_not_replace_newer_ones(spark, tmp_path):
     assert got == [(1, 1, 0, 0, 0.0), (2, 1, 1, 1, 100.0)]
 
 
+def test_small_files_are_counted_together(spark, tmp_path):
+    from cinesql.sources.storage import committed_versions
+
+    # Made-up graded records in five files.
+    records = spark.range(20).selectExpr(
+        "id % 2 AS run_id", "string(id) AS id", "'q' AS question", "true AS is_success", "id < 10 AS is_correct",
+        "timestamp_ntz'2025-03-01 12:00:00' AS recorded_at")
+    src, out = str(tmp_path / "records"), str(tmp_path / "live")
+    records.repartition(5).write.parquet(src)
+    start_live_accuracy(spark, src, out, str(tmp_path / "ckpt")).awaitTermination()
+    assert len(committed_versions(spark, out)) == 1
+    assert sorted(tuple(r) for r in read_live_accuracy(spark, out).collect()) == [(0, 10, 10, 5, 50.0), (1, 10, 10, 5, 50.0)]
+
+
 def test_reports_are_added_beside_the_records(spark, sf001, tmp_path):
     from cinesql.plans.benchmark_logs import benchmark_report
     from cinesql.sources.records import write_report
