@@ -112,9 +112,12 @@ def log_ratios(trusted: DataFrame, corpus: DataFrame, buckets: int = BUCKETS) ->
 
 
 def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of all documents labelled as good."""
-    good = labels.where(F.col("quality") == 1).select("doc_id")
-    return docs.select("doc_id", "text").join(good, "doc_id", "left_semi").select("text")
+    """Texts of all documents labelled as good.
+
+    The ids of the good ones go to all tasks, so that no text is moved.
+    """
+    good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
+    return docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left_semi").select("text")
 
 
 def ratio_array(ratios: list[float]) -> Column:

@@ -265,3 +265,17 @@ def test_wording_ratio_equals_counts_by_hand(spark):
     for i, text in enumerate(texts):
         logs = [np.log((trusted[g] + prior) / (every[g] / times + prior)) for g in grams(text)]
         assert got[i] == pytest.approx(np.mean(logs))
+
+
+def test_trusted_texts_stay_where_they_are(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (None, 1)], "doc_id long, quality int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more labels than Spark would send by itself
+    try:
+        texts = quality_rules.trusted_texts(docs, labels)
+        plan = texts._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(r.text for r in texts.collect()) == ["a", "b"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
