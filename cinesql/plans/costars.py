@@ -15,6 +15,17 @@ from cinesql.session import checkpoint_dir
 from cinesql.sources.catalog import load_table
 
 PLACEHOLDER = "Assorted Performers"  # credited where no person is named
+ROWS_PER_TASK = 1_000_000
+
+
+def distinct_links(links: DataFrame) -> DataFrame:
+    """The distinct rows of ``links``.
+
+    Rows are dealt out by their number first, so a task finds the distinct
+    ones among about ROWS_PER_TASK, however large the table and its files are.
+    """
+    tasks = links.count() // ROWS_PER_TASK + 1
+    return links.repartition(tasks, *links.columns).distinct()
 
 
 def _start(links: DataFrame) -> int | None:
@@ -46,7 +57,7 @@ def costar_degrees(spark: SparkSession, root: str, start: int | None = None, ign
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     links = load_table(spark, root, "movie_roles").where(F.col("movie_id").isNotNull()).select("actor_id", "movie_id")
-    links = kept(links.distinct().join(actors, "actor_id", "left_semi"), "links")
+    links = kept(distinct_links(links).join(actors, "actor_id", "left_semi"), "links")
     start = _start(links) if start is None else start
     frontier = actors.where(F.col("actor_id") == start)
     reached = kept(frontier.withColumn("degrees", F.lit(0)), "actors-0")

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+from cinesql.plans import costars
 from cinesql.plans.costars import costar_degrees
 from cinesql.plans.gold_tables import build_gold_careers, build_gold_films
 from tests.test_expected_rows import catalog
@@ -54,3 +55,11 @@ def test_costar_degrees_equal_a_plain_search(spark, tmp_path):
     assert max(d for d in got.values() if d is not None) > 3 and None in got.values()
     got = {r.actor_id: r.degrees for r in costar_degrees(spark, str(tmp_path), start=5, ignored=[3]).collect()}
     assert got == distances(actors, roles, {3}, 5)
+
+
+def test_links_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(costars, "ROWS_PER_TASK", 10)
+    links = spark.range(0, 100, 1, 1).selectExpr("id % 40 AS actor_id", "id % 20 AS movie_id")
+    found = costars.distinct_links(links)
+    assert found.rdd.getNumPartitions() == 11
+    assert sorted(tuple(r) for r in found.collect()) == [(i, i % 20) for i in range(40)]
