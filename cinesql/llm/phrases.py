@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cinesql.functions.shipping import ship_by_value
 from cinesql.llm.flat_words import ODD, FlatWords, chunks
-from cinesql.llm.sparse_counters import BITMAP_BITS, COUNTERS, counters_of, is_marked, mix, opened, reached, shared
+from cinesql.llm.sparse_counters import BITMAP_BITS, COUNTERS, counters_of, is_marked, mix, opened, reached, shared, without_marked
 from cinesql.llm.tables import read_table, written
 
 MIN_COUNT = 30
@@ -102,19 +102,21 @@ def open_phrases(codes: np.ndarray, longest: int, frequent: np.ndarray, before:
     """Hashes of the phrases to count in this scan.
 
     These are the phrases whose parts are ``frequent`` now, but weren't one
-    full cycle ``before``, and all words if ``words`` holds.
+    full cycle ``before``, and all words if ``words`` holds. What is frequent
+    itself by now needs no more counting.
     """
     now = old = None
     for key, whole in phrase_keys(codes, longest):
         now = whole if now is None else whole & now[:-1] & now[1:]
+        known = _marked_at(frequent, key, now)
         if old is None:
             old = whole
             if words:
-                yield key[whole]
+                yield key[whole & ~known]
         else:
             old = now & old[:-1] & old[1:]
-            yield key[now & ~old]
-        now, old = _marked_at(frequent, key, now), _marked_at(before, key, old)
+            yield key[now & ~old & ~known]
+        now, old = known, _marked_at(before, key, old)
 
 
 def _scan(longest: int, frequent, before, words: bool):
@@ -142,7 +144,8 @@ def frequent_phrase_bitmap(coded: DataFrame, min_count: int, longest: int, shard
             _scan(longest, sent[turn], sent[before], turn < shards), COUNTERS)
         scans.append(written(scan, "phrase-counters"))
         known = int(np.bitwise_count(frequent).sum())
-        frequent |= reached(reduce(DataFrame.unionByName, scans[-shards:]), min_count)
+        cycle = reduce(DataFrame.unionByName, scans[-shards:])
+        frequent |= reached(without_marked(cycle, sent[turn]) if turn else cycle, min_count)
         quiet = quiet + 1 if int(np.bitwise_count(frequent).sum()) == known else 0
         if quiet >= shards:  # nothing has become frequent for a full cycle, so no phrase is open
             return frequent
@@ -157,11 +160,14 @@ def _count(longest: int, frequent):
         names: dict[int, tuple[str, int, str]] = {}
         keys, counts, totals = [], [], {}
 
-        def counted() -> pd.DataFrame:
+        def counted(held: int) -> pd.DataFrame:
+            """The counts so far of all but the ``held`` commonest phrases, which stay here: they will come again."""
             key, at = np.unique(np.concatenate(keys), return_inverse=True)
             sums = np.bincount(at, np.concatenate(counts), len(key)).astype(np.int64)
-            out = pd.DataFrame([names[k] for k in key.tolist()], columns=["lang", "words", "phrase"])
-            return out.assign(n=sums)
+            order = np.argsort(-sums, kind="stable")
+            keys[:], counts[:] = [key[order[:held]]], [sums[order[:held]]]
+            out = pd.DataFrame([names.pop(k) for k in key[order[held:]].tolist()], columns=["lang", "words", "phrase"])
+            return out.assign(n=sums[order[held:]])
 
         for texts, langs in _chunks_with_langs(batches):
             coded = CodedWords(texts, langs)
@@ -182,11 +188,10 @@ def _count(longest: int, frequent):
                     if k not in names:
                         part = data[flat.starts[i]: flat.ends[i + length - 1]]
                         names[k] = langs[coded.text[i]], length, b" ".join(part.split()).decode("utf-8")
-            if len(names) >= HELD_PHRASES:
-                yield counted()
-                names, keys, counts = {}, [], []
+            if len(names) >= 2 * HELD_PHRASES:
+                yield counted(HELD_PHRASES)
         if keys:
-            yield counted()
+            yield counted(0)
         yield pd.DataFrame([(lang, 0, "", n) for lang, n in totals.items()], columns=["lang", "words", "phrase", "n"])
 
     return run

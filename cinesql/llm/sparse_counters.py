@@ -127,6 +127,22 @@ def opened(bitmap: Broadcast) -> np.ndarray:
     return np.frombuffer(zlib.decompress(bitmap.value), np.uint8)
 
 
+def without_marked(counters: DataFrame, bitmap: Broadcast) -> DataFrame:
+    """``counters`` without those whose keys the bitmap of :func:`shared` marks."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = opened(bitmap)
+        for batch in batches:
+            rest = []
+            for block, offsets, counts in zip(batch["block"], batch["offsets"], batch["counts"]):
+                offsets, counts = np.frombuffer(offsets, "<u4"), np.frombuffer(counts, np.uint8)
+                cells = (np.uint64(block) << np.uint64(OFFSET_BITS)) | offsets.astype(np.uint64)
+                new = ~is_marked(known, cells << np.uint64(64 - BLOCK_BITS - OFFSET_BITS))
+                rest.append((block, offsets[new].tobytes(), counts[new].tobytes()))
+            yield pd.DataFrame([row for row in rest if row[1]], columns=["block", "offsets", "counts"])
+
+    return counters.mapInPandas(run, COUNTERS)
+
+
 def is_marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether the bitmap marks each 64-bit hash."""
     at = keys >> np.uint64(64 - BITMAP_BITS)

@@ -10,8 +10,10 @@ import numpy as np
 import pytest
 
 from cinesql.llm.conversation_trie import SpillingQueue, ordered_turns, prefix_trie, with_shared_openings
-from cinesql.llm.phrases import best_phrases
+from cinesql.llm import phrases
+from cinesql.llm.phrases import best_phrases, open_phrases, phrase_counts, phrase_keys
 from cinesql.llm.repeated_passages import remove_repeated_passages
+from cinesql.llm.sparse_counters import BITMAP_BITS, COUNTERS, packed_counters, shared, without_marked
 
 DOCS = "doc_id bigint, text string, lang string, firsts string, a int, shard int"
 
@@ -94,6 +96,41 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert remove_repeated_passages(docs).isEmpty()
     assert best_phrases(docs).isEmpty()
+
+
+def bitmap_of(keys: np.ndarray) -> np.ndarray:
+    """A bitmap that marks the given hashes."""
+    bits = np.zeros(1 << BITMAP_BITS, np.uint8)
+    bits[keys >> np.uint64(64 - BITMAP_BITS)] = 1
+    return np.packbits(bits)
+
+
+def test_frequent_phrases_are_not_counted_again():
+    codes = np.array([5, 6, 7, 0, 5, 6], np.uint32)
+    (words, _), (pairs, _) = phrase_keys(codes, 2)
+    none = bitmap_of(words[:0])
+    assert [len(k) for k in open_phrases(codes, 2, none, none, True)] == [5, 0]
+    known = bitmap_of(np.array([words[0], words[1], pairs[0]]))  # the words 5 and 6 and the phrase "5 6"
+    assert [k.tolist() for k in open_phrases(codes, 2, known, none, True)] == [[words[2]], []]
+
+
+def test_counters_of_frequent_phrases_are_not_moved_again(spark):
+    keys = np.array([1 << 60, 1 << 61, (1 << 61) + (1 << 50), 1 << 63], np.uint64)
+    counters = spark.createDataFrame(packed_counters([keys]), COUNTERS)
+    left = without_marked(counters, shared(spark, bitmap_of(keys[1::2]))).toPandas()
+    assert left.sort_values("block").values.tolist() == packed_counters([keys[::2]]).values.tolist()
+
+
+def test_common_phrases_stay_in_their_task(spark, monkeypatch):
+    """Words met throughout are sent on once by a task, however often rare ones fill its memory."""
+    monkeypatch.setattr(phrases, "HELD_PHRASES", 5)
+    monkeypatch.setattr("cinesql.llm.flat_words.CHUNK_BYTES", 1)
+    rows = [("en", " ".join(["a b"] * 9 + [f"r{i}. r{i}. s{i}. s{i}. t{i}. t{i}"])) for i in range(40)]
+    everything = np.full(1 << (BITMAP_BITS - 3), 255, np.uint8)
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    sent = docs.mapInPandas(phrases._count(1, shared(spark, everything)), "lang string, words int, phrase string, n bigint").collect()
+    assert [r.n for r in sent if r.phrase == "a"] == [360]
+    assert {r.phrase: r.n for r in phrase_counts(docs, 2, 1).collect()}["r7"] == 2
     turns = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
     assert prefix_trie(with_shared_openings(ordered_turns(turns))).isEmpty()
 
