@@ -14,8 +14,10 @@ The scans read a copy of the corpus in which words are numbers.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -33,13 +35,18 @@ LONGEST = 4
 SHARDS = 3
 TOP = 2000
 HELD_PHRASES = 100_000
+PACKS = 64
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b"\t "
 
 
 class CodedWords:
-    """The words of several texts as 32-bit numbers that differ between languages."""
+    """The words of several texts as 32-bit numbers that differ between languages.
+
+    ``hashes`` has 64 bits per word, enough to tell all words apart; ``codes``
+    are their upper halves, which a few words share.
+    """
 
     def __init__(self, texts: list[bytes], langs: list[str]):
         self.flat = flat = FlatWords([text.lower() for text in texts], PIECE_ENDS + BLANKS)
@@ -49,7 +56,8 @@ class CodedWords:
         salts[np.diff(own.bounds) > 0] = own.hashes()[own.bounds[:-1][np.diff(own.bounds) > 0]]
         self.text = np.repeat(np.arange(len(texts)), np.diff(flat.bounds))
         salt = salts[np.searchsorted(names, langs)] if names else salts
-        self.codes = np.maximum(mix(flat.hashes() + salt[self.text] * ODD) >> np.uint64(32), np.uint64(1))
+        self.hashes = mix(flat.hashes() + salt[self.text] * ODD)
+        self.codes = np.maximum(self.hashes >> np.uint64(32), np.uint64(1))
         ends = np.zeros(256, np.uint8)
         ends[list(PIECE_ENDS)] = 1
         self.piece = np.cumsum(ends[flat.data], dtype=np.int64)[flat.starts]
@@ -154,6 +162,14 @@ def frequent_phrase_bitmap(coded: DataFrame, min_count: int, longest: int, shard
             sent[before - 1].destroy()
 
 
+def _phrases_at(hashes: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of each phrase of ``length`` words that starts at the words ``first``."""
+    key = hashes[first]
+    for i in range(1, length):
+        key = mix(key * ODD + hashes[first + i])
+    return key
+
+
 def _count(longest: int, frequent):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         marks = opened(frequent)
@@ -180,11 +196,12 @@ def _count(longest: int, frequent):
             for length, (key, whole) in enumerate(phrase_keys(codes, longest), 1):
                 among = whole if marked is None else whole & marked[:-1] & marked[1:]
                 marked = _marked_at(marks, key, among)
-                starts = np.flatnonzero(marked)
-                found, first, n = np.unique(key[starts], return_index=True, return_counts=True)
+                starts = word[np.flatnonzero(marked)]
+                found, first, n = np.unique(
+                    _phrases_at(coded.hashes, starts, length), return_index=True, return_counts=True)
                 keys.append(found)
                 counts.append(n)
-                for k, i in zip(found.tolist(), word[starts[first]].tolist()):
+                for k, i in zip(found.tolist(), starts[first].tolist()):
                     if k not in names:
                         part = data[flat.starts[i]: flat.ends[i + length - 1]]
                         names[k] = langs[coded.text[i]], length, b" ".join(part.split()).decode("utf-8")
@@ -197,6 +214,40 @@ def _count(longest: int, frequent):
     return run
 
 
+PACKED = "lang string, words int, pack int, phrases string, counts array<bigint>"
+
+
+def _packed(count):
+    """The counts of a task in few rows, each with many phrases; a phrase is in the same pack in all tasks."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for found in count(batches):
+            packs: dict[tuple[str, int, int], tuple[list[str], list[int]]] = {}
+            for lang, words, phrase, n in zip(found["lang"], found["words"], found["phrase"], found["n"]):
+                phrases, counts = packs.setdefault((lang, words, zlib.crc32(phrase.encode()) % PACKS), ([], []))
+                phrases.append(phrase)
+                counts.append(n)
+            yield pd.DataFrame(
+                [(*pack, "\n".join(phrases), counts) for pack, (phrases, counts) in packs.items()],
+                columns=["lang", "words", "pack", "phrases", "counts"])
+
+    return run
+
+
+def _added(min_count: int):
+    """Add up sorted packs and keep the phrases that occur ``min_count`` times."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False))
+        for (lang, words, _), parts in groupby(rows, key=lambda row: (row.lang, row.words, row.pack)):
+            sums: dict[str, int] = {}
+            for part in parts:
+                for phrase, n in zip(part.phrases.split("\n"), part.counts.tolist()):
+                    sums[phrase] = sums.get(phrase, 0) + n
+            kept = [(lang, words, phrase, n) for phrase, n in sums.items() if n >= min_count or words == 0]
+            yield pd.DataFrame(kept, columns=["lang", "words", "phrase", "n"])
+
+    return run
+
+
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST, shards: int = SHARDS) -> DataFrame:
     """``lang``, ``words``, ``phrase`` and ``n`` of all phrases that occur at least ``min_count`` times.
 
@@ -207,9 +258,9 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LO
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     coded = written(rows.mapInPandas(_encode(shards), "shard int, codes binary"), "coded-texts", "shard")
     frequent = shared(docs.sparkSession, frequent_phrase_bitmap(coded, min_count, longest, shards))
-    counts = rows.mapInPandas(_count(longest, frequent), "lang string, words int, phrase string, n bigint")
-    return counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where(
-        (F.col("n") >= min_count) | (F.col("words") == 0))
+    packs = rows.mapInPandas(_packed(_count(longest, frequent)), PACKED).repartition("lang", "words", "pack")
+    return packs.sortWithinPartitions("lang", "words", "pack").mapInPandas(
+        _added(min_count), "lang string, words int, phrase string, n bigint")
 
 
 def _part(words: Column, start: Column, length: Column) -> Column:

@@ -135,6 +135,28 @@ def test_common_phrases_stay_in_their_task(spark, monkeypatch):
     assert prefix_trie(with_shared_openings(ordered_turns(turns))).isEmpty()
 
 
+def test_words_with_the_same_number_are_counted_apart(spark):
+    """Among many words two share their 32-bit number; each still has its own count."""
+    words = [f"w{i}" for i in range(300_000)]
+    codes = phrases.CodedWords([" ".join(words).encode()], ["en"]).codes
+    order = np.argsort(codes, kind="stable")
+    at = int(np.flatnonzero(np.diff(codes[order]) == 0)[0])
+    one, other = words[order[at]], words[order[at + 1]]
+    docs = spark.createDataFrame([("en", f"{one} x. " * 4 + f"{other} x. " * 3)], "lang string, text string")
+    got = {r.phrase: r.n for r in phrase_counts(docs, 2, 2).collect() if r.words}
+    assert got == {one: 4, other: 3, "x": 7, f"{one} x": 4, f"{other} x": 3}
+
+
+def test_counts_leave_a_task_in_few_rows(spark):
+    """However many phrases a task has counted, it sends a bounded number of rows, with nothing left out."""
+    everything = shared(spark, np.full(1 << (BITMAP_BITS - 3), 255, np.uint8))
+    docs = spark.createDataFrame([("en", " ".join(f"w{i}" for i in range(5_000)))], "lang string, text string").coalesce(1)
+    sent = docs.mapInPandas(phrases._packed(phrases._count(1, everything)), phrases.PACKED).collect()
+    assert len(sent) <= phrases.PACKS + 1
+    assert sorted(p for r in sent if r.words for p in r.phrases.split("\n")) == sorted(f"w{i}" for i in range(5_000))
+    assert [r.counts for r in sent if not r.words] == [[5_000]]
+
+
 def test_trie_equals_brute_force(spark):
     # Made-up chat turns; few different ones, so that many conversations begin alike.
     rng = random.Random(3)
